@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every job expects: UTC wall clock for timestamp arithmetic, adaptive
-# execution for runtime re-planning (partition coalescing, skew splits and
-# broadcast decisions taken from measured sizes), and ANSI casts off so that a
-# value that does not fit its type becomes null in the coercion steps.
+# Settings every job expects: UTC wall clock for timestamp arithmetic, and
+# adaptive execution for runtime re-planning (partition coalescing, skew splits
+# and broadcast decisions taken from measured sizes).  Coercion steps use
+# try_cast, so they behave the same with ANSI mode on or off.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
