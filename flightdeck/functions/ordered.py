@@ -92,3 +92,25 @@ def runs(df: DataFrame, key, order: str, value: str,
             .agg(F.max(value).alias(value),
                  F.max(order).alias("run_end"),
                  F.count(F.lit(1)).alias("run_rows")))
+
+
+def carry_forward(df: DataFrame, key, order: str, value: str, bucket: Column,
+                  out_col: str | None = None) -> DataFrame:
+    """Add the latest non-null ``value`` at or before each row (by ``order``) within ``key``.
+
+    ``order`` may be a struct column that makes rows unique within a key;
+    ``bucket`` must grow with it (for example the hour of its time field).
+    """
+    keys = _keys(key)
+    out_col = out_col or f"last_{value}"
+    data = df.withColumn(BUCKET, bucket)
+    w = (Window.partitionBy(*keys, BUCKET).orderBy(order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    data = data.withColumn("_local", F.last(F.col(value), ignorenulls=True).over(w))
+    tagged = F.when(F.col(value).isNotNull(), F.struct(F.col(order).alias("o"), F.col(value).alias("v")))
+    summary = data.groupBy(*keys, BUCKET).agg(F.max(tagged).alias("_last"))
+    wb = (Window.partitionBy(*keys).orderBy(BUCKET)
+          .rowsBetween(Window.unboundedPreceding, -1))
+    summary = summary.select(*keys, BUCKET, F.max("_last").over(wb).getField("v").alias("_carried"))
+    out = data.join(summary, on=keys + [BUCKET], how="left")
+    return out.select(*df.columns, F.coalesce("_local", "_carried").alias(out_col))

@@ -106,3 +106,20 @@ def destinations(flight: DataFrame, flight_airstrip: DataFrame, airstrip: DataFr
             .join(ap, "destination_airport_id", "left")
             .select("airliner_id", "flight_id", "destination_airport_id",
                     "dest_latitude", "dest_longitude"))
+
+
+def flight_end_airports(flight: DataFrame, flight_airstrip: DataFrame, airstrip: DataFrame,
+                        airport: DataFrame) -> DataFrame:
+    """Each distinct flight with its origin and destination coordinates and altitude.
+
+    Columns: the flight columns plus o_lat, o_lon, o_alt, d_lat, d_lon, d_alt
+    (null where that end is unknown).
+    """
+    ends = flight_ends(flight_airstrip, airstrip)
+    ap = airport.select("airport_id", "latitude", "longitude", "altitude")
+    o = ap.select(F.col("airport_id").alias("origin_airport_id"), F.col("latitude").alias("o_lat"),
+                  F.col("longitude").alias("o_lon"), F.col("altitude").alias("o_alt"))
+    d = ap.select(F.col("airport_id").alias("destination_airport_id"), F.col("latitude").alias("d_lat"),
+                  F.col("longitude").alias("d_lon"), F.col("altitude").alias("d_alt"))
+    return (distinct_flights(flight).join(ends, "flight_id", "left")
+            .join(o, "origin_airport_id", "left").join(d, "destination_airport_id", "left"))

@@ -52,3 +52,15 @@ def stamp_flight_actuals(spark: SparkSession, root: str, out: str | None = None)
     out = out or work_dir(spark, "stamp_flight_actuals")
     write_table(quarantine, f"{out}/quarantine_landings")
     return flights
+
+
+def replay_telemetry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replay the stored history; write events, flight times and strip releases; return positions."""
+    from flightdeck.operators import replay as rpl
+    t = Tables(spark, root)
+    out = out or work_dir(spark, "replay_telemetry")
+    write_table(rpl.replay_positions(t.airliner_position, *_ctx(t)), f"{out}/positions")
+    corrected = spark.read.parquet(f"{out}/positions")
+    for name, df in rpl.replay_products(corrected, t.flight, t.airstrip).items():
+        write_table(df, f"{out}/{name}")
+    return corrected
