@@ -61,26 +61,37 @@ def with_run_start(df: DataFrame, key, order: str, value: str,
     """Add ``run_start``: the ``order`` value where the row's run of equal ``value`` began.
 
     A run is a maximal stretch of consecutive rows (by ``order`` within
-    ``key``) whose ``value`` is equal, null equal to null.
+    ``key``) whose ``value`` is equal, null equal to null.  One window pass
+    per (key, bucket) finds the starts inside each bucket; a summary row per
+    bucket (first row, last row, latest inner start) decides whether a
+    bucket's first row starts a run and carries the latest start forward.
     """
     keys = _keys(key)
     b = bucket if bucket is not None else default_bucket(order)
-    marked = with_previous(df, keys, order, [value], bucket=b, prefix="_p_")
-    is_start = F.col("_p_" + order).isNull() | ~F.col("_p_" + value).eqNullSafe(F.col(value))
-    marked = (marked.withColumn("_start", F.when(is_start, F.col(order)))
-              .drop("_p_" + order, "_p_" + value)
-              .withColumn(BUCKET, b))
-    w = (Window.partitionBy(*keys, BUCKET).orderBy(order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    marked = marked.withColumn("_local", F.max("_start").over(w))
-
-    summary = marked.groupBy(*keys, BUCKET).agg(F.max("_start").alias("_bucket_start"))
-    wb = (Window.partitionBy(*keys).orderBy(BUCKET)
-          .rowsBetween(Window.unboundedPreceding, -1))
-    summary = summary.select(*keys, BUCKET, F.max("_bucket_start").over(wb).alias("_carried"))
+    data = df.withColumn(BUCKET, b)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(order)
+    data = (data.withColumn("_pv", F.lag(F.col(value)).over(w))
+            .withColumn("_po", F.lag(F.col(order)).over(w)))
+    inner = F.col("_po").isNotNull() & ~F.col("_pv").eqNullSafe(F.col(value))
+    data = data.withColumn("_inner", F.when(inner, F.col(order)))
+    data = data.withColumn("_local", F.max("_inner").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    summary = data.groupBy(*keys, BUCKET).agg(
+        F.min(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))).alias("_first"),
+        F.max(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))).alias("_last"),
+        F.max("_inner").alias("_inner_max"))
+    wb = Window.partitionBy(*keys).orderBy(BUCKET)
+    summary = summary.withColumn("_prev_last", F.lag("_last").over(wb))
+    first_starts = F.col("_prev_last").isNull() | ~F.col("_prev_last.v").eqNullSafe(F.col("_first.v"))
+    summary = summary.withColumn("_first_start", F.when(first_starts, F.col("_first.o")))
+    summary = summary.withColumn("_bucket_start", F.greatest("_first_start", "_inner_max"))
+    summary = summary.withColumn("_carried", F.max("_bucket_start").over(
+        wb.rowsBetween(Window.unboundedPreceding, -1)))
+    summary = summary.select(*keys, BUCKET, "_first_start", "_carried")
 
-    out = marked.join(summary, on=keys + [BUCKET], how="left")
-    return out.select(*df.columns, F.coalesce("_local", "_carried").alias(out_col))
+    out = data.join(summary, on=keys + [BUCKET], how="left")
+    return out.select(*df.columns, F.coalesce("_local", "_first_start", "_carried").alias(out_col))
 
 
 def runs(df: DataFrame, key, order: str, value: str,

@@ -56,11 +56,12 @@ def conform_types(df: DataFrame, table: str) -> DataFrame:
             out.append(F.lit(None).cast(dtype).alias(name))
             continue
         c = F.col(name)
+        # plain decimal text parses exactly; exponent notation goes through a double
+        wide = F.coalesce(c.try_cast(T.DecimalType(38, 12)),
+                          c.try_cast(T.DoubleType()).try_cast(T.DecimalType(38, 12)))
         if isinstance(dtype, T.DecimalType):
-            wide = c.try_cast(T.DecimalType(38, 12))
             out.append(F.round(wide, dtype.scale).try_cast(dtype).alias(name))
         elif isinstance(dtype, (T.ShortType, T.IntegerType, T.LongType)):
-            wide = c.try_cast(T.DecimalType(38, 12))
             out.append(F.round(wide, 0).try_cast(dtype).alias(name))
         elif isinstance(dtype, T.StringType):
             out.append(c.cast(dtype).alias(name))

@@ -11,7 +11,8 @@ from flightdeck.operators.oracles import available, reference_sql
 from support import assert_same_rows, duck_query
 
 PLAN_MODULES = ["flightdeck.plans.reports", "flightdeck.plans.telemetry", "flightdeck.plans.quality",
-                "flightdeck.plans.assign", "flightdeck.plans.rules", "flightdeck.plans.planning"]
+                "flightdeck.plans.assign", "flightdeck.plans.rules", "flightdeck.plans.planning",
+                "flightdeck.plans.sources"]
 
 
 def job(name):
