@@ -42,56 +42,67 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def check_not_null(t: Tables) -> DataFrame:
-    frames = []
+def _usage_ok():
+    usage = F.col("usage_type")
+    return usage.isNull() | usage.isin(*USAGE_TYPES)
+
+
+def row_rule_table() -> list[tuple[str, str, str, Column]]:
+    """Every row rule as (check, table, rule name, predicate that must hold)."""
+    rules: list[tuple[str, str, str, Column]] = []
     for table, cols in REQUIRED_COLUMNS.items():
-        df = t.get(table)
-        frames.append(row_rules(df, table, {f"not_null:{c}": F.col(c).isNotNull() for c in cols}))
-    return union_all(frames)
+        rules += [("check_not_null", table, f"not_null:{c}", F.col(c).isNotNull()) for c in cols]
+    rules += [
+        ("check_ranges", "airport", "airport_altitude", F.col("altitude") < 2000),
+        ("check_ranges", "airliner_position", "position_altitude", F.col("altitude") < 20000),
+        ("check_ranges", "employee", "employee_age", (F.col("age") > 18) & (F.col("age") < 80)),
+    ]
+    for table in ("airport", "airstrip", "hangar", "airliner_position"):
+        rules += [("check_coordinates", table, "latitude", F.col("latitude").between(-90, 90)),
+                  ("check_coordinates", table, "longitude", F.col("longitude").between(-180, 180))]
+    arr, dep = F.col("actual_arrival_time"), F.col("actual_departure_time")
+    rules += [
+        ("check_flight_times", "flight", "flight_times", arr.isNull() | (dep.isNotNull() & (dep < arr))),
+        ("check_lengths", "employee", "title_length", F.length("title").between(2, 50)),
+        ("check_lengths", "passenger", "passport_length", F.length("passport_number") <= 20),
+        ("check_enums", "airliner_position", "position_status", F.col("status").isin(*AIRLINER_STATUSES)),
+        ("check_enums", "airstrip", "strip_status", F.col("current_status").isin(*AIRSTRIP_STATUSES)),
+        ("check_enums", "flight_airstrip", "usage_type", _usage_ok()),
+    ]
+    return rules
+
+
+def run_row_rules(t: Tables, checks: set[str]) -> DataFrame:
+    """Violations of the chosen checks' row rules, scanning each table once."""
+    by_table: dict[str, dict[str, Column]] = {}
+    for check, table, rule, pred in row_rule_table():
+        if check in checks:
+            by_table.setdefault(table, {})[rule] = pred
+    return union_all([row_rules(t.get(table), table, rules) for table, rules in by_table.items()])
+
+
+def check_not_null(t: Tables) -> DataFrame:
+    return run_row_rules(t, {"check_not_null"})
 
 
 def check_ranges(t: Tables) -> DataFrame:
-    return union_all([
-        row_rules(t.airport, "airport", {"airport_altitude": F.col("altitude") < 2000}),
-        row_rules(t.airliner_position, "airliner_position",
-                  {"position_altitude": F.col("altitude") < 20000}),
-        row_rules(t.employee, "employee",
-                  {"employee_age": (F.col("age") > 18) & (F.col("age") < 80)}),
-    ])
+    return run_row_rules(t, {"check_ranges"})
 
 
 def check_coordinates(t: Tables) -> DataFrame:
-    rules = {"latitude": F.col("latitude").between(-90, 90),
-             "longitude": F.col("longitude").between(-180, 180)}
-    return union_all([row_rules(t.get(n), n, rules)
-                      for n in ("airport", "airstrip", "hangar", "airliner_position")])
+    return run_row_rules(t, {"check_coordinates"})
 
 
 def check_flight_times(t: Tables) -> DataFrame:
-    arr, dep = F.col("actual_arrival_time"), F.col("actual_departure_time")
-    ok = arr.isNull() | (dep.isNotNull() & (dep < arr))
-    return row_rules(t.flight, "flight", {"flight_times": ok})
+    return run_row_rules(t, {"check_flight_times"})
 
 
 def check_lengths(t: Tables) -> DataFrame:
-    return union_all([
-        row_rules(t.employee, "employee",
-                  {"title_length": F.length("title").between(2, 50)}),
-        row_rules(t.passenger, "passenger",
-                  {"passport_length": F.length("passport_number") <= 20}),
-    ])
+    return run_row_rules(t, {"check_lengths"})
 
 
 def check_enums(t: Tables) -> DataFrame:
-    usage = F.col("usage_type")
-    return union_all([
-        row_rules(t.airliner_position, "airliner_position",
-                  {"position_status": F.col("status").isin(*AIRLINER_STATUSES)}),
-        row_rules(t.airstrip, "airstrip",
-                  {"strip_status": F.col("current_status").isin(*AIRSTRIP_STATUSES)}),
-        row_rules(t.flight_airstrip, "flight_airstrip",
-                  {"usage_type": usage.isNull() | usage.isin(*USAGE_TYPES)}),
-    ])
+    return run_row_rules(t, {"check_enums"})
 
 
 def check_unique_keys(t: Tables) -> DataFrame:
@@ -148,9 +159,19 @@ CHECKS: dict[str, Callable[[Tables], DataFrame]] = {
 }
 
 
+ROW_CHECKS = {"check_not_null", "check_ranges", "check_coordinates", "check_flight_times", "check_lengths",
+              "check_enums"}
+
+
 def integrity_audit(t: Tables) -> DataFrame:
-    """Every violation of every rule over all tables, each once."""
-    return union_all([fn(t).select(*VIOLATION_COLUMNS) for fn in CHECKS.values()]).distinct()
+    """Every violation of every rule over all tables, each once.
+
+    All row rules of a table run in one scan; key and reference checks follow.
+    """
+    parts = [run_row_rules(t, ROW_CHECKS),
+             check_unique_keys(t).select(*VIOLATION_COLUMNS),
+             check_foreign_keys(t)]
+    return union_all(parts).distinct()
 
 
 def quarantine_bundles(t: Tables) -> DataFrame:

@@ -29,21 +29,25 @@ def judge(rows: DataFrame, airliner: DataFrame) -> DataFrame:
     """Settle rows by key and judge each winner.
 
     ``rows`` carries the position columns and ``_amb`` (a stored winner that
-    was already ambiguous).  Distinct rows sharing the latest received_at
-    make the key ambiguous.  Returns the winners with ``rule``.
+    was already ambiguous).  One aggregation per key finds, among the rows
+    received last, the largest and the smallest by their other columns; when
+    they differ, distinct rows share the latest received_at and the key is
+    ambiguous.  Both are plain min/max, so repeats collapse map-side.
     """
-    distinct = rows.select(*COLUMNS, "_amb").distinct()
     others = [c for c in COLUMNS if c not in ("airliner_id", "time", "received_at")]
-    packed = F.struct(F.col("received_at"), *[F.col(c) for c in others])
-    grouped = distinct.groupBy("airliner_id", "time").agg(
-        F.max(packed).alias("_w"), F.max("received_at").alias("_last"))
-    at_last = (distinct.join(grouped.select("airliner_id", "time", "_last"), ["airliner_id", "time"])
-               .filter(F.col("received_at") == F.col("_last"))
-               .groupBy("airliner_id", "time")
-               .agg(F.count_distinct(F.struct(*others)).alias("_tied"), F.max("_amb").alias("_was_amb")))
-    win = grouped.join(at_last, ["airliner_id", "time"]).select(
-        *[F.col(c) if c in ("airliner_id", "time") else F.col("_w")[c].alias(c) for c in COLUMNS],
-        ((F.col("_tied") > 1) | F.col("_was_amb")).alias("_ambiguous"))
+    late = F.col("received_at").cast("timestamp")
+    hi = F.struct(F.col("received_at").alias("r"), *[F.col(c) for c in others])
+    lo = F.struct((-F.unix_micros(late)).alias("r"), *[F.col(c) for c in others])
+    grouped = rows.groupBy("airliner_id", "time").agg(
+        F.max(hi).alias("_w"), F.min(lo).alias("_lo"),
+        F.max(F.struct(F.col("received_at").alias("r"), F.col("_amb").alias("a"))).alias("_a"))
+    same = F.lit(True)
+    for c in others:
+        same = same & F.col(f"_w.{c}").eqNullSafe(F.col(f"_lo.{c}"))
+    win = grouped.select(
+        *[F.col(c) if c in ("airliner_id", "time") else F.col("_w")[c if c != "received_at" else "r"].alias(c)
+          for c in COLUMNS],
+        (~same | F.col("_a.a")).alias("_ambiguous"))
     known = airliner.select("airliner_id").distinct().withColumn("_known", F.lit(True))
     win = win.join(known, "airliner_id", "left")
     rules = [("ambiguous_resend", ~F.col("_ambiguous"))] + \
@@ -83,9 +87,12 @@ class PositionStore:
         else:
             rows = new
         merged = judge(rows, airliner).withColumn(PARTITION, F.to_date("time"))
-        merged = merged.checkpoint(eager=True)
+        if stored is not None:
+            # the merge reads the partitions it overwrites: cut the lineage first
+            merged = merged.checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(self.path))
         keys = new.select("airliner_id", "time").distinct()
-        return merged.filter(F.col("rule").isNotNull()).join(keys, ["airliner_id", "time"], "left_semi") \
+        written = self.spark.read.parquet(self.path)
+        return written.filter(F.col("rule").isNotNull()).join(keys, ["airliner_id", "time"], "left_semi") \
             .select(*COLUMNS, "rule")
