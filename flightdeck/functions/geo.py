@@ -37,9 +37,23 @@ def valid_coordinates(lat, lon) -> Column:
 KM_PER_DEGREE = 3.141592653589793 * EARTH_RADIUS_KM / 180.0
 
 
-def grid_cell(lat, lon, cell_deg: float) -> Column:
-    """Integer grid cell (row, column) of a point, as a struct."""
-    return F.struct(
-        F.floor(_col(lat).cast("double") / cell_deg).cast("int").alias("cell_row"),
-        F.floor(_col(lon).cast("double") / cell_deg).cast("int").alias("cell_col"),
-    )
+def register_sql_functions(spark) -> None:
+    """Make ``geodist(lat1, lon1, lat2, lon2)`` (km) available to SQL in this session.
+
+    It is a SQL function whose body is the same native expression as
+    ``haversine_km``, so SQL queries get it without a Python round trip.
+    (``least`` and ``greatest`` skip nulls, hence the explicit null guard.)
+    """
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION geodist(lat1 DOUBLE, lon1 DOUBLE, lat2 DOUBLE, lon2 DOUBLE)
+        RETURNS DOUBLE
+        RETURN CASE WHEN lat1 IS NULL OR lon1 IS NULL OR lat2 IS NULL OR lon2 IS NULL THEN NULL
+        ELSE 2.0 * {EARTH_RADIUS_KM} * atan2(
+            sqrt(least(1.0, greatest(0.0,
+                 pow(sin(radians(lat2 - lat1) / 2), 2)
+                 + cos(radians(lat1)) * cos(radians(lat2)) * pow(sin(radians(lon2 - lon1) / 2), 2)))),
+            sqrt(1.0 - least(1.0, greatest(0.0,
+                 pow(sin(radians(lat2 - lat1) / 2), 2)
+                 + cos(radians(lat1)) * cos(radians(lat2)) * pow(sin(radians(lon2 - lon1) / 2), 2)))))
+        END
+    """)
