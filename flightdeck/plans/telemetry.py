@@ -47,9 +47,10 @@ def release_airstrips(spark: SparkSession, root: str) -> DataFrame:
 def stamp_flight_actuals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """New flight actual times; landings without an earlier departure go to a quarantine."""
     t = Tables(spark, root)
-    events = tm.phase_events(t.airliner_position, *_ctx(t))
-    flights, quarantine = tm.stamp_flight_actuals(events, t.flight)
     out = out or work_dir(spark, "stamp_flight_actuals")
+    # the events are few and read three times: store them once
+    events = spark.read.parquet(write_table(tm.phase_events(t.airliner_position, *_ctx(t)), f"{out}/events"))
+    flights, quarantine = tm.stamp_flight_actuals(events, t.flight)
     write_table(quarantine, f"{out}/quarantine_landings")
     return flights
 
