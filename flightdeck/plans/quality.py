@@ -44,20 +44,20 @@ BUNDLE_CHILDREN = {"flight_airstrip": "flight_id", "flight_employee": "flight_id
 
 
 def quarantine_bundles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Judge every flight bundle; write accepted bundles to every table, rejected ones aside."""
+    """Decide every flight bundle; write accepted bundles to every table, rejected ones aside."""
     t = Tables(spark, root)
     out = out or work_dir(spark, "quarantine_bundles")
-    verdict_path = write_table(q.quarantine_bundles(t), f"{out}/verdicts")
-    verdict = spark.read.parquet(verdict_path)
-    ok = verdict.filter("accepted").select("flight_id")
-    bad = verdict.filter("NOT accepted").select("flight_id", "reason")
+    decisions_path = write_table(q.quarantine_bundles(t), f"{out}/decisions")
+    decisions = spark.read.parquet(decisions_path)
+    ok = decisions.filter("accepted").select("flight_id")
+    bad = decisions.filter("NOT accepted").select("flight_id", "reason")
     write_table(t.flight.join(ok, "flight_id", "left_semi"), f"{out}/accepted/flight")
     write_table(t.flight.join(bad, "flight_id"), f"{out}/quarantine/flight")
     for name, key in BUNDLE_CHILDREN.items():
         child = t.get(name)
         write_table(child.join(ok, key, "left_semi"), f"{out}/accepted/{name}")
         write_table(child.join(bad, key), f"{out}/quarantine/{name}")
-    return verdict
+    return decisions
 
 
 def _airport_ids(spark: SparkSession, ids: Sequence[int]) -> DataFrame:

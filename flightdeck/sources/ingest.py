@@ -50,11 +50,11 @@ def position_rules(known: Column) -> list[tuple[str, Column]]:
 
 def telemetry_feed_ingest(positions: DataFrame, airliner: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted reports, rejected reports with ``rule``) of the raw feed."""
-    from flightdeck.sources.position_store import judge
+    from flightdeck.sources.position_store import settle_and_check
     cols = list(SCHEMAS["airliner_position"].fieldNames())
-    judged = judge(positions.select(*cols).withColumn("_amb", F.lit(False)), airliner)
-    accepted = judged.filter(F.col("rule").isNull()).select(*cols)
-    rejected = judged.filter(F.col("rule").isNotNull()).select(*cols, "rule")
+    checked = settle_and_check(positions.select(*cols).withColumn("_amb", F.lit(False)), airliner)
+    accepted = checked.filter(F.col("rule").isNull()).select(*cols)
+    rejected = checked.filter(F.col("rule").isNotNull()).select(*cols, "rule")
     return accepted, rejected
 
 
@@ -102,9 +102,9 @@ def flight_actuals_merge(flight: DataFrame, changes: DataFrame) -> tuple[DataFra
         "flight_id", "airliner_id", "scheduled_departure_time", "scheduled_arrival_time",
         F.when(F.col("_broken"), F.col("actual_departure_time")).otherwise(dep).alias("actual_departure_time"),
         F.when(F.col("_broken"), F.col("actual_arrival_time")).otherwise(arr).alias("actual_arrival_time"))
-    verdict = j.select("flight_id", F.when(F.col("_broken"), F.lit("flight_times")).alias("_why"))
+    outcome = j.select("flight_id", F.when(F.col("_broken"), F.lit("flight_times")).alias("_why"))
     known = f.select("flight_id").withColumn("_k", F.lit(True))
-    rejected = (changes.join(verdict, "flight_id", "left").join(known, "flight_id", "left")
+    rejected = (changes.join(outcome, "flight_id", "left").join(known, "flight_id", "left")
                 .filter(F.col("_k").isNull() | F.col("_why").isNotNull())
                 .select("flight_id", "departure", "arrival",
                         F.when(F.col("_k").isNull(), F.lit("unknown_flight")).otherwise(F.col("_why")).alias("reason")))

@@ -25,8 +25,8 @@ COLUMNS = list(SCHEMAS["airliner_position"].fieldNames())
 PARTITION = "report_date"
 
 
-def judge(rows: DataFrame, airliner: DataFrame) -> DataFrame:
-    """Settle rows by key and judge each winner.
+def settle_and_check(rows: DataFrame, airliner: DataFrame) -> DataFrame:
+    """Settle rows by key and check each winner against the report rules.
 
     ``rows`` carries the position columns and ``_amb`` (a stored winner that
     was already ambiguous).  One aggregation per key finds, among the rows
@@ -86,7 +86,7 @@ class PositionStore:
             rows = old.unionByName(new)
         else:
             rows = new
-        merged = judge(rows, airliner).withColumn(PARTITION, F.to_date("time"))
+        merged = settle_and_check(rows, airliner).withColumn(PARTITION, F.to_date("time"))
         if stored is not None:
             # the merge reads the partitions it overwrites: cut the lineage first
             merged = merged.checkpoint(eager=True)

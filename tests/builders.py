@@ -36,7 +36,7 @@ def tables(spark: SparkSession, **rows: list[dict]) -> Tables:
     return Tables(spark, None, {name: frame(spark, name, rows.get(name, [])) for name in SCHEMAS})
 
 
-# The base world of the reference cases: two airports, their strips, aircraft and controllers.
+# The base world of the scenario tests: two airports, their strips, aircraft and controllers.
 AIRPORTS = [
     dict(airport_id=1, latitude=55.972778, longitude=37.414722, altitude=192, city="Moscow", country="Russia",
          name="Sheremetyevo"),

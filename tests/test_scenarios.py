@@ -1,4 +1,4 @@
-"""The operations model's own scenarios and their boundaries, on rows built here."""
+"""Operating scenarios and their boundaries, on rows built here."""
 
 from __future__ import annotations
 
