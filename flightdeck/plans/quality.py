@@ -13,23 +13,44 @@ from flightdeck.sources.catalog import Tables, work_dir
 from flightdeck.sources.snapshots import publish_together, write_table
 
 
-def _check(name: str):
-    def job(spark: SparkSession, root: str) -> DataFrame:
-        return q.CHECKS[name](Tables(spark, root)) if name != "check_unique_keys" \
-            else q.check_unique_keys(Tables(spark, root))
-    job.__name__ = name
-    job.__doc__ = f"Violations of the {name[6:].replace('_', ' ')} rules over the tables under root."
-    return job
-
-
-check_not_null = _check("check_not_null")
-check_ranges = _check("check_ranges")
-check_coordinates = _check("check_coordinates")
-check_flight_times = _check("check_flight_times")
-check_lengths = _check("check_lengths")
-check_enums = _check("check_enums")
-check_unique_keys = _check("check_unique_keys")
-check_foreign_keys = _check("check_foreign_keys")
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls in columns the schema declares required."""
+    return q.check_not_null(Tables(spark, root))
+
+
+def check_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Airport altitudes, position altitudes and employee ages outside their ranges."""
+    return q.check_ranges(Tables(spark, root))
+
+
+def check_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """Latitudes and longitudes out of range on airports, strips, hangars and positions."""
+    return q.check_coordinates(Tables(spark, root))
+
+
+def check_flight_times(spark: SparkSession, root: str) -> DataFrame:
+    """Flights whose actual arrival lacks a strictly earlier actual departure."""
+    return q.check_flight_times(Tables(spark, root))
+
+
+def check_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Employee titles and passport numbers of the wrong length."""
+    return q.check_lengths(Tables(spark, root))
+
+
+def check_enums(spark: SparkSession, root: str) -> DataFrame:
+    """Aircraft status, strip status and strip usage values outside their lists."""
+    return q.check_enums(Tables(spark, root))
+
+
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Key values held by more than one row, with the number of rows."""
+    return q.check_unique_keys(Tables(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose non-null reference points to no parent row."""
+    return q.check_foreign_keys(Tables(spark, root))
 
 
 def integrity_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
