@@ -77,37 +77,72 @@ def _controller_result(j: DataFrame, winner: str) -> DataFrame:
                     "outcome", msg.alias("message"))
 
 
+CALL_CHUNK = 200_000
+
+
 def assign_controllers_sequential(requests: DataFrame, flight: DataFrame, employee: DataFrame,
-                                  flight_employee: DataFrame) -> DataFrame:
+                                  flight_employee: DataFrame, chunk: int = CALL_CHUNK) -> DataFrame:
     """Controller requests in call order, each assignment adding load for the next.
 
-    Airports are independent (controllers serve one airport), so the fold
-    runs per airport; its input is the airport's requests, controllers and
-    the existing crew pairs of the requested flights.
+    Airports are independent (controllers serve one airport).  Each
+    airport's requests are numbered in call order by a sorted Spark window
+    and cut into chunks of ``chunk`` requests; round ``i`` folds chunk ``i``
+    of every airport at once, starting from the loads and crew pairs left by
+    the rounds before.  A group therefore never holds more than one chunk of
+    requests, and an airport with fewer requests takes a single round.
     """
+    from pyspark.sql import Window
+
     req = _controller_requests(requests, flight)
     departed = distinct_flights(flight).select(
         "flight_id", F.col("actual_departure_time").isNotNull().alias("departed"))
-    req = req.join(departed, "flight_id", "left")
-    load = controller_workload(employee, flight_employee, flight)
+    req = req.join(departed, "flight_id", "left").withColumn("departed", F.coalesce("departed", F.lit(False)))
+    order = Window.partitionBy("airport_id").orderBy("requested_at", "seq")
+    req = req.withColumn("_chunk", F.floor((F.row_number().over(order) - 1) / F.lit(chunk)).cast("int"))
+    rounds = (req.agg(F.max("_chunk")).first()[0] or 0) + 1
+    if rounds > 1:
+        req = req.checkpoint(eager=True)
+
+    load = controller_workload(employee, flight_employee, flight) \
+        .select("airport_id", "employee_id", F.col("current_flights").alias("load"))
     pairs = (crew_pairs(flight_employee)
              .join(load.select("employee_id", "airport_id"), "employee_id")
              .join(req.select("airport_id", "flight_id").distinct(), ["airport_id", "flight_id"], "left_semi"))
     cols = ["airport_id", "kind", "seq", "requested_at", "flight_id", "employee_id", "load", "departed"]
     n = F.lit(None)
-    rows = (req.select("airport_id", F.lit("r").alias("kind"), "seq", "requested_at", "flight_id",
-                       n.cast("long").alias("employee_id"), n.cast("long").alias("load"),
-                       F.coalesce("departed", F.lit(False)).alias("departed"))
-            .unionByName(load.select("airport_id", F.lit("c").alias("kind"), n.cast("long").alias("seq"),
-                                     n.cast("timestamp_ntz").alias("requested_at"), n.cast("long").alias("flight_id"),
-                                     "employee_id", F.col("current_flights").alias("load"),
-                                     F.lit(False).alias("departed")))
-            .unionByName(pairs.select("airport_id", F.lit("p").alias("kind"), n.cast("long").alias("seq"),
-                                      n.cast("timestamp_ntz").alias("requested_at"), "flight_id", "employee_id",
-                                      n.cast("long").alias("load"), F.lit(False).alias("departed")))
-            .select(*cols))
-    folded = rows.groupBy("airport_id").applyInPandas(
-        fold_controllers, "seq bigint, flight_id bigint, winner bigint, outcome string")
+    schema = "seq bigint, flight_id bigint, winner bigint, outcome string"
+    results = []
+    for i in range(rounds):
+        part = req.filter(F.col("_chunk") == i)
+        rows = (part.select("airport_id", F.lit("r").alias("kind"), "seq", "requested_at", "flight_id",
+                            n.cast("long").alias("employee_id"), n.cast("long").alias("load"), "departed")
+                .unionByName(load.select("airport_id", F.lit("c").alias("kind"), n.cast("long").alias("seq"),
+                                         n.cast("timestamp_ntz").alias("requested_at"),
+                                         n.cast("long").alias("flight_id"), "employee_id", "load",
+                                         F.lit(False).alias("departed")))
+                .unionByName(pairs.join(part.select("airport_id", "flight_id").distinct(),
+                                        ["airport_id", "flight_id"], "left_semi")
+                             .select("airport_id", F.lit("p").alias("kind"), n.cast("long").alias("seq"),
+                                     n.cast("timestamp_ntz").alias("requested_at"), "flight_id", "employee_id",
+                                     n.cast("long").alias("load"), F.lit(False).alias("departed")))
+                .select(*cols))
+        folded = rows.groupBy("airport_id").applyInPandas(fold_controllers, schema)
+        if rounds == 1:
+            results.append(folded)
+            break
+        folded = folded.checkpoint(eager=True)
+        results.append(folded)
+        made = (folded.filter(F.col("outcome") == "assigned")
+                .join(part.select("seq", "airport_id", "departed"), "seq"))
+        extra = made.filter(~F.col("departed")).groupBy("winner").agg(F.count(F.lit(1)).alias("_inc"))
+        load = (load.join(extra.withColumnRenamed("winner", "employee_id"), "employee_id", "left")
+                .select("airport_id", "employee_id", (F.col("load") + F.coalesce("_inc", F.lit(0))).alias("load"))
+                .checkpoint(eager=True))
+        pairs = pairs.unionByName(
+            made.select(F.col("winner").alias("employee_id"), "flight_id", "airport_id")).checkpoint(eager=True)
+    folded = results[0]
+    for r in results[1:]:
+        folded = folded.unionByName(r)
     info = req.select("seq", "airliner_id", "airport_id")
     return _controller_result(folded.join(info, "seq"), "winner")
 

@@ -110,12 +110,13 @@ def _tables(spark, w):
     return Tables(spark, None, {k: frame(spark, k, v) for k, v in w.items()})
 
 
-@pytest.mark.parametrize("seed", range(6))
-def test_controllers_in_call_order_equal_single_calls(spark, seed):
+@pytest.mark.parametrize("seed,chunk", [(s, c) for s in range(6) for c in (200_000, 1)])
+def test_controllers_in_call_order_equal_single_calls(spark, seed, chunk):
     w = world(seed)
     t = _tables(spark, w)
     got = {r["seq"]: (r["flight_id"], r["employee_id"], r["outcome"]) for r in
-           asg.assign_controllers_sequential(t.assignment_request, t.flight, t.employee, t.flight_employee).collect()}
+           asg.assign_controllers_sequential(t.assignment_request, t.flight, t.employee, t.flight_employee,
+                                             chunk=chunk).collect()}
     assert got == one_by_one_controllers(w)
 
 
