@@ -217,16 +217,25 @@ def assign_landing_airstrip(requests: DataFrame, flight: DataFrame, airstrip: Da
 
 def assign_landing_airstrips_sequential(requests: DataFrame, flight: DataFrame, airstrip: DataFrame,
                                         flight_airstrip: DataFrame,
-                                        minutes: int = STRIP_WINDOW_MINUTES) -> DataFrame:
+                                        minutes: int = STRIP_WINDOW_MINUTES, chunk: int = CALL_CHUNK) -> DataFrame:
     """Strip requests in call order; each assigned landing strip counts for later requests.
 
     Loads and checks depend only on the requested airport's strips, so the
-    fold runs per airport.  The one fact that crosses airports is that a
-    flight assigned anywhere is already assigned for later requests; the
-    folds are repeated with the other airports' assignments until no
-    outcome changes, which settles requests in call order.
+    fold runs per airport, on chunks of ``chunk`` requests in call order:
+    round ``i`` folds chunk ``i`` of every airport, with the strips assigned
+    in earlier rounds band-joined into its loads and passed in as existing
+    links.  The one fact that crosses airports is that a flight assigned
+    anywhere is already assigned for later requests; the rounds are repeated
+    with the other airports' assignments until no outcome changes, which
+    settles requests in call order.
     """
-    req = _strip_requests(requests, flight, flight_airstrip).cache()
+    from pyspark.sql import Window
+
+    req = _strip_requests(requests, flight, flight_airstrip)
+    order = Window.partitionBy("airport_id").orderBy("requested_at", "seq")
+    req = req.withColumn("_chunk", F.floor((F.row_number().over(order) - 1) / F.lit(chunk)).cast("int"))
+    req = _materialize(req)
+    rounds = (req.agg(F.max("_chunk")).first()[0] or 0) + 1
     base = airstrip_congestion(requests, flight, airstrip, flight_airstrip, minutes)
     strips = airstrip.select("airport_id", "airstrip_id").distinct()
     links = (flight_airstrip.select("flight_id", "airstrip_id").distinct()
@@ -234,26 +243,67 @@ def assign_landing_airstrips_sequential(requests: DataFrame, flight: DataFrame,
              .join(req.select("airport_id", "flight_id").distinct(), ["airport_id", "flight_id"], "left_semi"))
     cols = ["airport_id", "kind", "seq", "requested_at", "flight_id", "airstrip_id", "load",
             "scheduled_arrival_time", "scheduled_departure_time", "existing_strip", "found"]
+    types = ["bigint", "string", "bigint", "timestamp_ntz", "bigint", "bigint", "bigint", "timestamp_ntz",
+             "timestamp_ntz", "bigint", "boolean"]
     n = F.lit(None)
 
     def frame(df, **have):
         return df.select(*[(have[c] if c in have else (F.col(c) if c in df.columns else n)).cast(t).alias(c)
-                           for c, t in zip(cols, ["bigint", "string", "bigint", "timestamp_ntz", "bigint",
-                                                  "bigint", "bigint", "timestamp_ntz", "timestamp_ntz",
-                                                  "bigint", "boolean"])])
-
-    static = (frame(req, kind=F.lit("r"), found=F.coalesce("found", F.lit(False)))
-              .unionByName(frame(strips, kind=F.lit("s")))
-              .unionByName(frame(base.join(req.select("seq", "airport_id"), "seq"), kind=F.lit("l"),
-                                 load=F.col("scheduled_flights")))
-              .unionByName(frame(links, kind=F.lit("k"))))
+                           for c, t in zip(cols, types)])
+
     fold = fold_strips(minutes)
     schema = "seq bigint, flight_id bigint, airstrip_id bigint, outcome string"
+    assigned_cols = ["airport_id", "seq", "requested_at", "flight_id", "airstrip_id",
+                     "scheduled_arrival_time", "scheduled_departure_time"]
+
+    def run_rounds(ext: DataFrame) -> DataFrame:
+        results = []
+        prior = None
+        for i in range(rounds):
+            part = req.filter(F.col("_chunk") == i) if rounds > 1 else req
+            loads = base.join(part.select("seq", "airport_id"), "seq")
+            if prior is not None:
+                probes = loads.select("seq", "airstrip_id", F.col("flight_id").alias("_req_flight"))
+                probes = probes.join(part.select("seq", F.col("scheduled_arrival_time").alias("probe_time")), "seq")
+                events = prior.select("airstrip_id", F.col("flight_id").alias("ev_flight_id"),
+                                      F.explode(F.array("scheduled_arrival_time", "scheduled_departure_time"))
+                                      .alias("ev_time"))
+                inc = (band_matches(probes, events, "airstrip_id", "probe_time", "ev_time", minutes)
+                       .select("seq", "airstrip_id", "ev_flight_id").distinct()
+                       .groupBy("seq", "airstrip_id").agg(F.count(F.lit(1)).alias("_inc")))
+                loads = loads.join(inc, ["seq", "airstrip_id"], "left").withColumn(
+                    "scheduled_flights", F.col("scheduled_flights") + F.coalesce("_inc", F.lit(0)))
+            rows = (frame(part, kind=F.lit("r"), found=F.coalesce("found", F.lit(False)))
+                    .unionByName(frame(strips.join(part.select("airport_id").distinct(), "airport_id", "left_semi"),
+                                       kind=F.lit("s")))
+                    .unionByName(frame(loads, kind=F.lit("l"), load=F.col("scheduled_flights")))
+                    .unionByName(frame(links.join(part.select("airport_id", "flight_id").distinct(),
+                                                  ["airport_id", "flight_id"], "left_semi"), kind=F.lit("k")))
+                    .unionByName(ext))
+            if prior is not None:
+                earlier = prior.join(part.select("airport_id", "flight_id").distinct(),
+                                     ["airport_id", "flight_id"], "left_semi")
+                rows = rows.unionByName(frame(earlier, kind=F.lit("k"))).unionByName(frame(earlier, kind=F.lit("x")))
+            result = rows.groupBy("airport_id").applyInPandas(fold, schema)
+            if rounds == 1:
+                return result
+            result = _materialize(result)
+            results.append(result)
+            made = (result.filter(F.col("outcome") == "assigned").select("seq", "airstrip_id")
+                    .join(part.select("seq", "airport_id", "requested_at", "flight_id", "scheduled_arrival_time",
+                                      "scheduled_departure_time"), "seq")
+                    .select(*assigned_cols))
+            prior = made if prior is None else _materialize(prior.unionByName(made))
+        out = results[0]
+        for r in results[1:]:
+            out = out.unionByName(r)
+        return out
+
     multi = (req.groupBy("flight_id").agg(F.countDistinct("airport_id").alias("_a"))
              .filter(F.col("_a") > 1).select("flight_id"))
     ext = frame(req.limit(0), kind=F.lit("x"))
     while True:
-        result = _materialize(static.unionByName(ext).groupBy("airport_id").applyInPandas(fold, schema))
+        result = _materialize(run_rounds(ext))
         made = (result.filter(F.col("outcome") == "assigned").select("seq", "airstrip_id")
                 .join(req.select("seq", "flight_id", F.col("airport_id").alias("_from"), "requested_at"), "seq")
                 .join(multi, "flight_id", "left_semi"))

@@ -120,11 +120,11 @@ def test_controllers_in_call_order_equal_single_calls(spark, seed, chunk):
     assert got == one_by_one_controllers(w)
 
 
-@pytest.mark.parametrize("seed", range(6))
-def test_strips_in_call_order_equal_single_calls(spark, seed):
+@pytest.mark.parametrize("seed,chunk", [(s, c) for s in range(6) for c in (200_000, 2)])
+def test_strips_in_call_order_equal_single_calls(spark, seed, chunk):
     w = world(seed)
     t = _tables(spark, w)
     got = {r["seq"]: (r["flight_id"], r["airstrip_id"], r["outcome"]) for r in
            asg.assign_landing_airstrips_sequential(t.assignment_request, t.flight, t.airstrip,
-                                                   t.flight_airstrip).collect()}
+                                                   t.flight_airstrip, chunk=chunk).collect()}
     assert got == one_by_one_strips(w)
