@@ -36,7 +36,3 @@ def latest_report(positions: DataFrame) -> DataFrame:
     return latest.select(*[F.col(c) if c == "airliner_id" else F.col("_r")[c].alias(c)
                            for c in positions.columns])
 
-
-def anchor_time(positions: DataFrame):
-    """The latest report time, as a one-row DataFrame column ``anchor``."""
-    return positions.agg(F.max("time").alias("anchor"))

@@ -10,6 +10,7 @@ from flightdeck.sources import ingest as ing
 from flightdeck.sources.catalog import Tables, work_dir
 from flightdeck.sources.position_store import PositionStore
 from flightdeck.sources import snapshots as snap
+from flightdeck.schema import TICKET_NUMBER_START
 
 
 def csv_scan(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -41,7 +42,7 @@ def telemetry_feed_ingest(spark: SparkSession, root: str, store: str | None = No
     return ps.read()
 
 
-def surrogate_keys(df: DataFrame, start: int = 100000000) -> DataFrame:
+def surrogate_keys(df: DataFrame, start: int = TICKET_NUMBER_START) -> DataFrame:
     """Ticket numbers for rows without one, in (flight_id, passenger_id nulls last) order."""
     return ing.surrogate_keys(df, [F.col("flight_id").asc(), F.col("passenger_id").asc_nulls_last()],
                               start=start, out_col="ticket_number")

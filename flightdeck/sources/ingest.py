@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightdeck.schema import AIRLINER_STATUSES, SCHEMAS
+from flightdeck.schema import AIRLINER_STATUSES, SCHEMAS, TICKET_NUMBER_START
 from flightdeck.operators.quality import fails
 
 
@@ -119,7 +119,7 @@ def next_id(df: DataFrame, col: str, floor: int = 1) -> Column:
 def flight_bundle_load(bundle_flights: DataFrame, bundle_strips: DataFrame, bundle_positions: DataFrame,
                        bundle_crew: DataFrame, bundle_passengers: DataFrame, bundle_tickets: DataFrame,
                        flight: DataFrame, passenger: DataFrame, flight_ticket: DataFrame,
-                       ticket_start: int = 100000000) -> dict[str, DataFrame]:
+                       ticket_start: int = TICKET_NUMBER_START) -> dict[str, DataFrame]:
     """New rows for every table from flat bundle frames keyed by ``bundle_key``.
 
     Flights get consecutive new ids after the stored ones, in bundle order;

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
 
 from flightdeck.functions.geo import haversine_km, register_sql_functions
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from builders import AIRPORTS, STRIPS, frame, tables
 from flightdeck.operators import planning as pl

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from builders import AIRLINERS, AIRPORTS, CONTROLLERS, STRIPS, minutes, report, tables
 from flightdeck.operators import assign as asg
