@@ -28,11 +28,11 @@ def fails(predicate: Column) -> Column:
 
 
 def row_rules(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
-    """Violations of several row rules of one table, from one scan."""
+    """Violations of several row rules of one table, from one scan (repeated rows repeat)."""
     names = F.array(*[F.when(fails(pred), F.lit(name)) for name, pred in rules.items()])
     v = (df.select(row_key(table, df).alias("row_key"), F.explode(names).alias("rule"))
          .filter(F.col("rule").isNotNull()))
-    return v.select(F.lit(table).alias("table_name"), "rule", "row_key").distinct()
+    return v.select(F.lit(table).alias("table_name"), "rule", "row_key")
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -72,13 +72,14 @@ def row_rule_table() -> list[tuple[str, str, str, Column]]:
     return rules
 
 
-def run_row_rules(t: Tables, checks: set[str]) -> DataFrame:
+def run_row_rules(t: Tables, checks: set[str], distinct: bool = True) -> DataFrame:
     """Violations of the chosen checks' row rules, scanning each table once."""
     by_table: dict[str, dict[str, Column]] = {}
     for check, table, rule, pred in row_rule_table():
         if check in checks:
             by_table.setdefault(table, {})[rule] = pred
-    return union_all([row_rules(t.get(table), table, rules) for table, rules in by_table.items()])
+    out = union_all([row_rules(t.get(table), table, rules) for table, rules in by_table.items()])
+    return out.distinct() if distinct else out
 
 
 def check_not_null(t: Tables) -> DataFrame:
@@ -134,17 +135,19 @@ def orphans(child: DataFrame, table: str, col: str, parent_keys: DataFrame) -> D
                         "_ref", "left_anti")
     bad = child.join(missing.withColumnRenamed("_ref", col), col, "left_semi")
     return bad.select(F.lit(table).alias("table_name"), F.lit(f"fk:{table}.{col}").alias("rule"),
-                      row_key(table, bad).alias("row_key")).distinct()
+                      row_key(table, bad).alias("row_key"))
 
 
-def check_foreign_keys(t: Tables) -> DataFrame:
+def check_foreign_keys(t: Tables, distinct: bool = True) -> DataFrame:
+    """Rows whose non-null reference has no parent, one row per (table, rule, row key)."""
     frames = []
     for child, col, parent, pcol, _ in FOREIGN_KEYS:
         frames.append(orphans(t.get(child), child, col, t.get(parent).select(pcol)))
     spark = t.spark
     titles = spark.createDataFrame([(x,) for x in EMPLOYEE_TITLES], "title string")
     frames.append(orphans(t.employee, "employee", "title", titles))
-    return union_all(frames)
+    out = union_all(frames)
+    return out.distinct() if distinct else out
 
 
 CHECKS: dict[str, Callable[[Tables], DataFrame]] = {
@@ -168,9 +171,9 @@ def integrity_audit(t: Tables) -> DataFrame:
 
     All row rules of a table run in one scan; key and reference checks follow.
     """
-    parts = [run_row_rules(t, ROW_CHECKS),
+    parts = [run_row_rules(t, ROW_CHECKS, distinct=False),
              check_unique_keys(t).select(*VIOLATION_COLUMNS),
-             check_foreign_keys(t)]
+             check_foreign_keys(t, distinct=False)]
     return union_all(parts).distinct()
 
 
