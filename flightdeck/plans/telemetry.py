@@ -62,6 +62,11 @@ def replay_telemetry(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or work_dir(spark, "replay_telemetry")
     write_table(rpl.replay_positions(t.airliner_position, *_ctx(t)), f"{out}/positions")
     corrected = spark.read.parquet(f"{out}/positions")
-    for name, df in rpl.replay_products(corrected, t.flight, t.airstrip).items():
-        write_table(df, f"{out}/{name}")
+    products = rpl.replay_products(corrected, t.flight, t.airstrip)
+    # the events are few: store them, then derive the rest from the stored copy
+    events = spark.read.parquet(write_table(products["events"], f"{out}/events"))
+    flights, quarantine = rpl.stamp_flight_actuals(events, t.flight)
+    write_table(flights, f"{out}/flight")
+    write_table(quarantine, f"{out}/quarantine_landings")
+    write_table(rpl.release_airstrips(events, t.airstrip), f"{out}/airstrip")
     return corrected
