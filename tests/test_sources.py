@@ -134,3 +134,14 @@ def test_flight_changes_that_break_the_time_rule_are_rejected(spark):
     assert got[2] == (None, None)
     assert sorted((r["flight_id"], r["reason"]) for r in rejected.collect()) == [(2, "flight_times"),
                                                                                   (9, "unknown_flight")]
+
+
+def test_feed_ingest_rerun_leaves_the_same_store(spark, data_dir):
+    from flightdeck.plans import sources as sp
+    root = os.path.join(data_dir, "odd")
+    store = _scratch() + "/positions"
+    first = sorted(map(tuple, sp.telemetry_feed_ingest(spark, root, store).collect()), key=str)
+    second = sorted(map(tuple, sp.telemetry_feed_ingest(spark, root, store).collect()), key=str)
+    assert first == second
+    quarantined = spark.read.parquet(store + "_quarantine")
+    assert quarantined.count() == quarantined.dropDuplicates(["airliner_id", "time"]).count()
