@@ -26,9 +26,7 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest doc_id."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return simhash.keep_one(docs)
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -89,6 +89,17 @@ def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
             .select(F.col("fingerprint").alias("a"), F.col("other").alias("b")).distinct())
 
 
+def _firsts(rows: DataFrame, max_bits: int) -> DataFrame:
+    """For every fingerprint, the first row of its group: the one with the smallest doc_id, then row."""
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    prints = stored(rows.groupBy("fingerprint").agg(F.min(order).alias("least")), "distinct-fingerprints")
+    roots = connected(links(prints.select("fingerprint"), max_bits))
+    member = (prints.join(roots, prints["fingerprint"] == roots["node"], "left")
+              .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")))
+    first = member.groupBy("root").agg(F.min("least").alias("first"))
+    return member.select("fingerprint", "root").join(first, "root").select("fingerprint", "first")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -98,15 +109,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     Repeated rows and doc_ids stay as they are; a null doc_id counts only where
     its group has no other. Other input columns are left out.
     """
-    rows = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
-    prints = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
-    roots = connected(links(prints.select("fingerprint"), max_bits))
-    member = (prints.join(roots, prints["fingerprint"] == roots["node"], "left")
-              .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")))
-    least = member.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = member.select("fingerprint", "root").join(least, "root").select("fingerprint", "component_id")
-    return rows.join(named, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    rows = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"), F.lit(0).alias("row"))
+    rows = stored(rows, "fingerprints")
+    return rows.join(_firsts(rows, max_bits), "fingerprint").select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
+
+
+def keep_one(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """Of each group of near duplicates, the row with the smallest doc_id; all input columns stay.
+
+    Of rows that share that doc_id, repeated ones included, one stays.
+    """
+    rows = stored(docs.select(
+        F.struct(*docs.columns).alias("doc"), "doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"),
+        F.monotonically_increasing_id().alias("row")), "fingerprinted")
+    kept = _firsts(rows.select("doc_id", "fingerprint", "row"), max_bits).select("first.row").distinct()
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
