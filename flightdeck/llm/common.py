@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import uuid
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -64,3 +66,36 @@ class WordCache(dict):
             self.clear()
         value = self[word] = self.make(word)
         return value
+
+
+def text_slices(texts: pa.Array, size: int = 1 << 24):
+    """The texts in runs of about ``size`` bytes, a longer text alone; nulls become empty."""
+    texts = texts.fill_null("")
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + size, side="right")))
+        yield texts[first:last]
+        first = last
+
+
+def joined_ids(words: pa.ListArray, make) -> list[bytes]:
+    """For each list of words, their packed 32-bit ids in a row; ``make`` gives those of a word, once per distinct word."""
+    coded = words.flatten().dictionary_encode()
+    parts = [make(word) for word in coded.dictionary.to_pylist()]
+    ids = np.frombuffer(b"".join(parts), np.uint32)
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+    starts = np.cumsum(sizes) - sizes
+    index, ends = coded.indices.to_numpy(), words.offsets.to_numpy()
+    ends = ends - ends[0]
+    out = []
+    for at in range(0, len(words), 256):
+        cuts = ends[at:at + 257]
+        part = index[cuts[0]:cuts[-1]]
+        stops = np.concatenate([[0], np.cumsum(sizes[part])])
+        places = np.repeat(starts[part] - stops[:-1], sizes[part])
+        places += np.arange(len(places))
+        data = ids[places].tobytes()
+        out += [data[a:b] for a, b in pairwise(4 * stops[cuts - cuts[0]])]
+    return out

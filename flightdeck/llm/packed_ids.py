@@ -17,11 +17,17 @@ _COUNT = np.array([*COUNTS, 0, 1])
 _U = np.uint64
 
 
+_SHORT = np.array([v.bit_length() for v in range(1 << 16)], np.uint8)
+
+
 def _bit_lengths(values: np.ndarray) -> np.ndarray:
-    out = np.zeros(values.shape, np.uint8)
-    top = int(values.max(initial=0)).bit_length()
-    for bits in range(top):
-        out += values >= _U(1 << bits)
+    out, shift = np.zeros(values.shape, np.uint8), 0
+    while (part := values >> _U(shift)).any():  # 16 bits at a time, lowest first
+        bits = _SHORT[part & _U(0xFFFF)]
+        np.copyto(out, bits + np.uint8(shift), where=bits > 0)
+        shift += 16
+        if shift == 64:
+            break
     return out
 
 
@@ -46,17 +52,17 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             if not fits.any():
                 break
             selector[fits] = COUNTS.index(count)
-    at, active, steps = np.zeros(blocks, np.int64), np.arange(blocks), []
-    while len(active):
-        chosen = selector[active, at[active]]
-        steps.append((active, at[active], chosen))
-        at[active] += _COUNT[chosen]
-        active = active[at[active] < lengths[active]]
-    block, start, chosen = (np.concatenate(part) for part in zip(*steps))
-    order = np.argsort(block, kind="stable")
-    block, start, chosen = block[order], start[order], chosen[order]
-    place = np.cumsum(1 + (chosen == ESCAPE)) - 1  # of the last word that each step wrote
-    words = np.zeros(place[-1] + 1, _U)
+    at, used, active, steps = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64), np.arange(blocks), []
+    while len(active):  # one more word of every unfinished block
+        start = at[active]
+        chosen = selector[active, start]
+        used[active] += 1 + (chosen == ESCAPE)
+        steps.append((active, start, chosen, used[active] - 1))
+        at[active] = start = start + _COUNT[chosen]
+        active = active[start < lengths[active]]
+    block, start, chosen, place = (np.concatenate(part) for part in zip(*steps))
+    place += (np.cumsum(used) - used)[block]
+    words = np.zeros(used.sum(), _U)
     for number in np.unique(chosen):
         rows = np.flatnonzero(chosen == number)
         if number == ESCAPE:
@@ -68,7 +74,7 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         for k in range(count):
             word |= values[block[rows], start[rows] + k] << _U(60 // count * k)
         words[place[rows]] = word
-    return words, np.bincount(block, 1 + (chosen == ESCAPE), blocks).astype(np.uint32)
+    return words, used.astype(np.uint32)
 
 
 def decode(words: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:

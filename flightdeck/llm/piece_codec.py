@@ -19,11 +19,12 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm.common import WordCache, table, vocabulary
+from flightdeck.llm.common import WordCache, joined_ids, table, text_slices, vocabulary
 
 SPACE = "▁"  # stands for a space inside pieces
 
@@ -54,11 +55,12 @@ class MergeEncoder:
         # Text is cut where no piece can cross: before each word, around line breaks if no longer
         # piece holds one, and between a letter or digit and those marks that no piece has there.
         alone = "" if any("\n" in p for p in longer) else "\n"
+        self.before_break = " \n" if alone else "\n"
         marks = re.escape("".join(m for m in ".,;:!?|&%$#*" if not any(re.search(rf"[^\W_]{re.escape(m)}", p) for p in longer)))
         plain_run = f"[^{SPACE}{alone}{marks}]+"
         lead, inner = (f"[{marks}]*", rf"(?:(?<![^\W_])[{marks}]+)?") if marks else ("", "")
         self.word = re.compile(f"(?=[^{alone}]){SPACE}*{lead}(?:{plain_run}{inner})*" + (f"|{alone}" if alone else ""))
-        self.words = WordCache(lambda word: array("i", self.encode_word(word)).tobytes(), 400_000)
+        self.words = WordCache(lambda word: array("i", self.encode_word(word)).tobytes(), 300_000)
 
     def merge(self, text: str) -> list[str]:
         """Join the best-scored neighbours, leftmost first, until no join is a piece."""
@@ -110,11 +112,24 @@ class MergeEncoder:
                 piece = longest[at]
         return out
 
-    def encode(self, text: str) -> bytes:
-        """The ids of the whole text as packed 32-bit integers, without an end id."""
-        if not text:
-            return b""
-        return b"".join(map(self.words.__getitem__, self.word.findall(SPACE + text.replace(" ", SPACE))))
+    def _joined(self, text: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, self.word.findall(text)))
+
+    def _after_space(self, chunk: str) -> bytes:
+        return self._joined(chunk if chunk.startswith("\n") else SPACE + chunk)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as packed 32-bit integers, without an end id."""
+        out = []
+        for part in text_slices(texts):
+            # Words are what stands between single spaces; a line break begins a word too, but not after a space.
+            words = joined_ids(pc.split_pattern(pc.replace_substring(part, "\n", self.before_break), " "), self._after_space)
+            other = pc.match_substring_regex(part, f"^$|^[ \n]|  | \n| $|{SPACE}").to_numpy(zero_copy_only=False)
+            for i in np.flatnonzero(other):
+                text = part[i].as_py()
+                words[i] = self._joined(SPACE + text.replace(" ", SPACE)) if text else b""
+            out += words
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -129,7 +144,7 @@ def encode(text: Column, model_file: str) -> Column:
     def ids(texts: pa.Array) -> pa.Array:
         coder = _encoder(model_file)
         end = np.array([coder.end_id], np.int32).tobytes()
-        parts = [coder.encode(t or "") + end for t in texts.to_pylist()]
+        parts = [ids + end for ids in coder.encode(texts)]
         offsets = np.cumsum([0, *map(len, parts)]) // 4
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(parts), np.int32)))
 

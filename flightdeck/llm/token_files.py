@@ -16,6 +16,7 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flightdeck.llm import packed_ids
-from flightdeck.llm.common import WordCache, new_folder, stored, table, vocabulary
+from flightdeck.llm.common import WordCache, joined_ids, new_folder, stored, table, text_slices, vocabulary
 
 END_ID = 2
 MAGIC = b"IDS8B001"
@@ -46,19 +47,24 @@ class WordTokenizer:
         # How the tokenizer spells the bytes of each letter before it looks up the vocabulary.
         spelled = self.library.pre_tokenizer.pre_tokenize_str
         self.spelling = {ord(c): spelled(self.library.normalizer.normalize_str(c))[0][0] for c in letters}
-        self.words = WordCache(self.encode_word, 400_000)
+        self.words = WordCache(self.encode_word, 300_000)
 
     def encode_word(self, word: str) -> bytes:
         plain = self.plain.fullmatch(word)
-        if plain and plain[2]:
-            return self.words[plain[1]] + self.words[plain[2]]
-        if plain:  # letters only: straight to the vocabulary
-            return array("I", [t.id for t in self.library.model.tokenize(word.translate(self.spelling))]).tobytes()
-        return array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian 32-bit integers."""
-        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+        if not plain:
+            return array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
+        # Letters go straight to the vocabulary.
+        ids = self.words.get(plain[1]) if plain[2] else None
+        if ids is None:
+            ids = array("I", [t.id for t in self.library.model.tokenize(plain[1].translate(self.spelling))]).tobytes()
+        return ids + self.words[plain[2]] if plain[2] else ids
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Each text's ids as little-endian 32-bit integers."""
+        out = []
+        for part in text_slices(texts):
+            out += joined_ids(pc.split_pattern(pc.replace_substring(part, "\n", " "), " "), self.words.__getitem__)
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -71,9 +77,8 @@ def token_ids(text: Column, file: str, end_id: int | None = END_ID) -> Column:
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
-        encode = tokenizer(file).encode
         end = b"" if end_id is None else struct.pack("<I", end_id)
-        return pa.array([encode(t or "") + end for t in texts.to_pylist()], pa.binary())
+        return pa.array([ids + end for ids in tokenizer(file).encode(texts)], pa.binary())
 
     return packed(text)
 
