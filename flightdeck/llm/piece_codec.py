@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from array import array
 from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -60,25 +61,26 @@ class MergeEncoder:
         plain_run = f"[^{SPACE}{alone}{marks}]+"
         lead, inner = (f"[{marks}]*", rf"(?:(?<![^\W_])[{marks}]+)?") if marks else ("", "")
         self.word = re.compile(f"(?=[^{alone}]){SPACE}*{lead}(?:{plain_run}{inner})*" + (f"|{alone}" if alone else ""))
-        self.words = WordCache(lambda word: array("i", self.encode_word(word)).tobytes(), 300_000)
-
-    def merge(self, text: str) -> list[str]:
-        """Join the best-scored neighbours, leftmost first, until no join is a piece."""
-        parts, score = list(text), self.score
-        while len(parts) > 1:
-            best, at = None, -1
-            for k in range(len(parts) - 1):
-                s = score.get(parts[k] + parts[k + 1])
-                if s is not None and (best is None or s > best):
-                    best, at = s, k
-            if best is None:
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        self.words = WordCache(lambda word: array("i", self.encode_word(word)).tobytes(), 450_000)
 
     def _compatible(self, pair: tuple[int, int]) -> bool:
+        """Merge both pieces' characters anew, best score first, leftmost first: does none cross between them?"""
         left, right = self.text[pair[0]], self.text[pair[1]]
-        return self.merge(left + right) == [left, right]
+        parts, between = [*left, *right], len(left) - 1  # between: the pair of parts on either side of the seam
+        never = -float("inf")
+        score = [self.score.get(a + b, never) for a, b in pairwise(parts)]
+        while (best := max(score)) > never:
+            at = score.index(best)
+            if at == between:
+                return False
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del score[at]
+            between -= at < between
+            if at:
+                score[at - 1] = self.score.get(parts[at - 1] + parts[at], never)
+            if at < len(score):
+                score[at] = self.score.get(parts[at] + parts[at + 1], never)
+        return len(parts) == 2
 
     def encode_word(self, word: str) -> list[int]:
         size = len(word)
@@ -156,7 +158,9 @@ def decode(ids: Column, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(rows: pa.Array) -> pa.Array:
-        return pa.array(_encoder(model_file).library.decode([r or [] for r in rows.to_pylist()], num_threads=1), pa.string())
+        library = _encoder(model_file).library
+        values, ends = rows.values.to_numpy(), rows.offsets.to_numpy()
+        return pa.array([library.decode(values[a:b].tolist()) for a, b in pairwise(ends)], pa.string())
 
     return texts(ids)
 
