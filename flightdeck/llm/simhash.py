@@ -85,7 +85,8 @@ def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
         raise ValueError("the anchors cover up to 3 differing bits")
     home, visit = _anchors(prints)
     near = (F.col("fingerprint") < F.col("other")) & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_bits)
-    return (home.join(visit, (home["anchor"] == visit["anchor"]) & near)
+    # Visits are many more rows than the planner expects, so it must not broadcast them.
+    return (home.hint("merge").join(visit.hint("merge"), (home["anchor"] == visit["anchor"]) & near)
             .select(F.col("fingerprint").alias("a"), F.col("other").alias("b")).distinct())
 
 

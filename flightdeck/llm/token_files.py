@@ -47,7 +47,7 @@ class WordTokenizer:
         # How the tokenizer spells the bytes of each letter before it looks up the vocabulary.
         spelled = self.library.pre_tokenizer.pre_tokenize_str
         self.spelling = {ord(c): spelled(self.library.normalizer.normalize_str(c))[0][0] for c in letters}
-        self.words = WordCache(self.encode_word, 300_000)
+        self.words = WordCache(self.encode_word, 450_000)
 
     def encode_word(self, word: str) -> bytes:
         plain = self.plain.fullmatch(word)
