@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 
 def epoch_seconds(c: str | Column) -> Column:
+    """Seconds since 1970 of a wall-clock time, whatever the session's time zone."""
     col = F.col(c) if isinstance(c, str) else c
-    return col.cast("timestamp").cast("long")
+    day = F.unix_date(col.cast("date")).cast("long")
+    return day * 86400 + F.hour(col) * 3600 + F.minute(col) * 60 + F.second(col)
 
 
 def bucket_of(c: str | Column, width_s: int) -> Column:

@@ -8,6 +8,7 @@ only pandas, not this library.
 
 from __future__ import annotations
 
+import bisect
 import heapq
 import sys
 
@@ -49,8 +50,32 @@ def fold_controllers(pdf: pd.DataFrame) -> pd.DataFrame:
         {"seq": "int64", "flight_id": "Int64", "winner": "Int64"})
 
 
+class StripTimes:
+    """Scheduled times of the flights assigned to one strip, sorted for counting those in a band."""
+
+    def __init__(self, band: int):
+        self.band = band
+        self.arrivals: list[int] = []
+        self.departures: list[int] = []
+        self.short: list[tuple[int, int]] = []  # (arrival, departure) close enough to share a band
+
+    def add(self, arrival: int, departure: int) -> None:
+        bisect.insort(self.arrivals, arrival)
+        bisect.insort(self.departures, departure)
+        if abs(arrival - departure) <= 2 * self.band:
+            bisect.insort(self.short, (arrival, departure))
+
+    def near(self, time: int) -> int:
+        """Flights that arrive or depart within the band around ``time``, both ends included."""
+        low, high = time - self.band, time + self.band
+        count = sum(bisect.bisect_right(times, high) - bisect.bisect_left(times, low)
+                    for times in (self.arrivals, self.departures))
+        first, last = (bisect.bisect_left(self.short, (edge,)) for edge in (low, high + 1))
+        return count - sum(low <= departure <= high for _, departure in self.short[first:last])
+
+
 def fold_strips(minutes: int):
-    band = pd.Timedelta(minutes=minutes)
+    band = pd.Timedelta(minutes=minutes).value
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         """Sequential strip assignment for one airport.
@@ -71,7 +96,7 @@ def fold_strips(minutes: int):
                 .itertuples(index=False):
             ext.setdefault(int(fid), []).append(((ts, int(sq)), int(sid)))
         req = pdf[pdf["kind"] == "r"].sort_values(["requested_at", "seq"])
-        assigned = []  # (strip, flight, arrival, departure) made in this batch at this airport
+        assigned = {s: StripTimes(band) for s in strips}  # made in this batch at this airport
         landing = {}   # flight -> strips linked as landing in this batch
         out = []
         for r in req.itertuples(index=False):
@@ -91,22 +116,14 @@ def fold_strips(minutes: int):
             if not strips:
                 out.append((r.seq, fid, None, "no_airstrip"))
                 continue
-            a = r.scheduled_arrival_time
-            best = None
-            for s in strips:
-                load = base.get((int(r.seq), s), 0)
-                for (s2, f2, arr2, dep2) in assigned:
-                    if s2 == s and ((a - band <= arr2 <= a + band) or (a - band <= dep2 <= a + band)):
-                        load += 1
-                if best is None or (load, s) < best:
-                    best = (load, s)
-            s = best[1]
+            arrival, departure = (pd.Timestamp(t).value for t in (r.scheduled_arrival_time, r.scheduled_departure_time))
+            s = min(strips, key=lambda s: (base.get((int(r.seq), s), 0) + assigned[s].near(arrival), s))
             if (fid, s) in links:
                 out.append((r.seq, fid, s, "conflict"))
                 continue
             links.add((fid, s))
             landing.setdefault(fid, []).append(s)
-            assigned.append((s, fid, r.scheduled_arrival_time, r.scheduled_departure_time))
+            assigned[s].add(arrival, departure)
             out.append((r.seq, fid, s, "assigned"))
         return pd.DataFrame(out, columns=["seq", "flight_id", "airstrip_id", "outcome"]).astype(
             {"seq": "int64", "flight_id": "Int64", "airstrip_id": "Int64"})

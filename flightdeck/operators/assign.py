@@ -77,7 +77,7 @@ def _controller_result(j: DataFrame, winner: str) -> DataFrame:
                     "outcome", msg.alias("message"))
 
 
-CALL_CHUNK = 200_000
+CALL_CHUNK = 200_000  # requests of one airport folded in one group; any number gives the same result
 
 
 def assign_controllers_sequential(requests: DataFrame, flight: DataFrame, employee: DataFrame,
@@ -99,9 +99,8 @@ def assign_controllers_sequential(requests: DataFrame, flight: DataFrame, employ
     req = req.join(departed, "flight_id", "left").withColumn("departed", F.coalesce("departed", F.lit(False)))
     order = Window.partitionBy("airport_id").orderBy("requested_at", "seq")
     req = req.withColumn("_chunk", F.floor((F.row_number().over(order) - 1) / F.lit(chunk)).cast("int"))
+    req = _materialize(req)
     rounds = (req.agg(F.max("_chunk")).first()[0] or 0) + 1
-    if rounds > 1:
-        req = req.checkpoint(eager=True)
 
     load = controller_workload(employee, flight_employee, flight) \
         .select("airport_id", "employee_id", F.col("current_flights").alias("load"))
@@ -127,9 +126,6 @@ def assign_controllers_sequential(requests: DataFrame, flight: DataFrame, employ
                                      n.cast("long").alias("load"), F.lit(False).alias("departed")))
                 .select(*cols))
         folded = rows.groupBy("airport_id").applyInPandas(fold_controllers, schema)
-        if rounds == 1:
-            results.append(folded)
-            break
         folded = folded.checkpoint(eager=True)
         results.append(folded)
         made = (folded.filter(F.col("outcome") == "assigned")
@@ -260,7 +256,7 @@ def assign_landing_airstrips_sequential(requests: DataFrame, flight: DataFrame,
         results = []
         prior = None
         for i in range(rounds):
-            part = req.filter(F.col("_chunk") == i) if rounds > 1 else req
+            part = req.filter(F.col("_chunk") == i)
             loads = base.join(part.select("seq", "airport_id"), "seq")
             if prior is not None:
                 probes = loads.select("seq", "airstrip_id", F.col("flight_id").alias("_req_flight"))
@@ -285,8 +281,6 @@ def assign_landing_airstrips_sequential(requests: DataFrame, flight: DataFrame,
                                      ["airport_id", "flight_id"], "left_semi")
                 rows = rows.unionByName(frame(earlier, kind=F.lit("k"))).unionByName(frame(earlier, kind=F.lit("x")))
             result = rows.groupBy("airport_id").applyInPandas(fold, schema)
-            if rounds == 1:
-                return result
             result = _materialize(result)
             results.append(result)
             made = (result.filter(F.col("outcome") == "assigned").select("seq", "airstrip_id")

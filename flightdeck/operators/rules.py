@@ -79,7 +79,9 @@ def airspace_cells(airport: DataFrame, cell_deg: float = 1.0) -> DataFrame:
 
 def point_cell(lat: str, lon: str, cell_deg: float = 1.0):
     ncols = int(round(360 / cell_deg))
-    return (F.floor((F.col(lat).cast("double") + 90) / cell_deg).cast("int").alias("cell_row"),
+    nrows = int(round(180 / cell_deg))
+    row = F.floor((F.col(lat).cast("double") + 90) / cell_deg).cast("int")
+    return (F.least(F.lit(nrows - 1), row).alias("cell_row"),  # latitude 90 belongs to the last row
             F.pmod(F.floor((F.col(lon).cast("double") + 180) / cell_deg).cast("int"), F.lit(ncols)).alias("cell_col"))
 
 

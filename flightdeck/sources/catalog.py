@@ -45,17 +45,14 @@ class Tables:
         return self.get(name)
 
 
-def work_dir(spark: SparkSession, label: str) -> str:
-    """A new folder for this run under the cluster's shared checkpoint folder.
-
-    The folder comes from ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory); jobs write snapshots, quarantines and stream
-    checkpoints below it, each run in a folder of its own.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share, from ``spark.checkpoint.dir`` or the context."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder that every executor can reach")
-    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return base.rstrip("/")
+
+
+def work_dir(spark: SparkSession, label: str) -> str:
+    """A new folder for this run in shared storage, for snapshots, quarantines and stream checkpoints."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -19,7 +19,8 @@ from flightdeck.schema import SCHEMAS
 
 NULL_MARK = "\u0001"
 # A quoted field (kept as group 1) or a bare NULL token between separators.
-_BARE_NULL = r'("(?:[^"]|"")*")|(?<=^|,)NULL(?=,|$)'
+# A doubled quote ends one quoted run and begins the next, so no pattern repeats an alternation.
+_BARE_NULL = r'("[^"]*+")|(?<=^|,)NULL(?=,|$)'
 
 
 def _header_names(line: str) -> list[str]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.schema import SCHEMAS
 from flightdeck.sources.ingest import first_failed, position_rules
-from flightdeck.sources.snapshots import exists
+from flightdeck.sources.snapshots import completed
 
 COLUMNS = list(SCHEMAS["airliner_position"].fieldNames())
 PARTITION = "report_date"
@@ -63,9 +63,13 @@ class PositionStore:
         self.path = path.rstrip("/")
 
     def _all(self) -> DataFrame | None:
-        if not exists(self.spark, self.path):
+        if not completed(self.spark, self.path):
             return None
-        return self.spark.read.parquet(self.path)
+        return self._stored()
+
+    def _stored(self) -> DataFrame:
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["airliner_position"])
+        return self.spark.read.schema(f"{columns}, rule string, {PARTITION} date").parquet(self.path)
 
     def read(self) -> DataFrame:
         """The accepted reports, as the position table."""
@@ -90,9 +94,10 @@ class PositionStore:
         if stored is not None:
             # the merge reads the partitions it overwrites: cut the lineage first
             merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # The first write replaces whatever a stopped one has left; only a whole write marks the folder.
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "static" if stored is None else "dynamic")
          .partitionBy(PARTITION).parquet(self.path))
         keys = new.select("airliner_id", "time").distinct()
-        written = self.spark.read.parquet(self.path)
+        written = self._stored()
         return written.filter(F.col("rule").isNotNull()).join(keys, ["airliner_id", "time"], "left_semi") \
             .select(*COLUMNS, "rule")

@@ -43,9 +43,14 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    # One rename that replaces the target, so the old text stays until the new one is in place.
+    gateway = spark.sparkContext._gateway
+    options = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    replace = gateway.new_array(options, 1)
+    replace[0] = options.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(tmp), fs.makeQualified(target), replace)
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:
@@ -64,6 +69,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(target))
 
 
+def completed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder has finished; one that was stopped leaves the folder without its mark."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 class SnapshotTable:
     """A table stored as immutable snapshots under ``base`` with a live pointer."""
 
