@@ -36,18 +36,20 @@ def tables(spark: SparkSession, **rows: list[dict]) -> Tables:
     return Tables(spark, None, {name: frame(spark, name, rows.get(name, [])) for name in SCHEMAS})
 
 
-# The base world of the scenario tests: two airports, their strips, aircraft and controllers.
+# The base world of the scenario tests: two airports on one meridian, 10 degrees apart, so that
+# distances follow from the latitudes (one degree is 111.195 km), with strips, aircraft and controllers.
+NORTH = (50.0, 10.0)
+SOUTH = (40.0, 10.0)
+DEGREE_KM = 111.1949
 AIRPORTS = [
-    dict(airport_id=1, latitude=55.972778, longitude=37.414722, altitude=192, city="Moscow", country="Russia",
-         name="Sheremetyevo"),
-    dict(airport_id=4, latitude=43.450000, longitude=39.956667, altitude=27, city="Sochi", country="Russia",
-         name="Sochi"),
+    dict(airport_id=1, latitude=NORTH[0], longitude=NORTH[1], altitude=192, city="North City", country="Testland", name="North"),
+    dict(airport_id=4, latitude=SOUTH[0], longitude=SOUTH[1], altitude=27, city="South City", country="Testland", name="South"),
 ]
-STRIPS = ([dict(airstrip_id=i, airport_id=1, current_status="free", latitude=55.972778, longitude=37.414722)
+STRIPS = ([dict(airstrip_id=i, airport_id=1, current_status="free", latitude=NORTH[0], longitude=NORTH[1])
            for i in range(1, 7)]
-          + [dict(airstrip_id=18, airport_id=4, current_status="free", latitude=43.45, longitude=39.956667)])
+          + [dict(airstrip_id=11, airport_id=4, current_status="free", latitude=SOUTH[0], longitude=SOUTH[1])])
 AIRLINERS = ([dict(airliner_id=i, airport_id=1) for i in range(1, 8)]
-             + [dict(airliner_id=i, airport_id=4) for i in [18, 24, 25, 26, 27, 28, 29]])
+             + [dict(airliner_id=i, airport_id=4) for i in range(11, 18)])
 CONTROLLERS = [dict(employee_id=i, airport_id=1, title="flight_controller", lastname=f"L{i}", firstname=f"F{i}",
                     age=40) for i in (4, 5, 6)]
 

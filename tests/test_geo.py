@@ -14,7 +14,7 @@ def plain(lat1, lon1, lat2, lon2):
     return 2 * 6371.0 * math.atan2(math.sqrt(a), math.sqrt(1 - a))
 
 
-POINTS = [(55.972778, 37.414722, 43.45, 39.956667), (0.0, 0.0, 0.0, 180.0), (90.0, 0.0, -90.0, 0.0),
+POINTS = [(50.0, 10.0, 40.0, 12.5), (0.0, 0.0, 0.0, 180.0), (90.0, 0.0, -90.0, 0.0),
           (10.0, 179.9, 10.0, -179.9), (-33.9, 151.2, 51.5, -0.1)]
 
 

@@ -13,7 +13,7 @@ START = dt.date(2020, 8, 1)
 
 
 def _airports():
-    extra = [dict(airport_id=7, latitude=1, longitude=1, altitude=1, city="c", country="k", name="Sochi"),
+    extra = [dict(airport_id=7, latitude=1, longitude=1, altitude=1, city="c", country="k", name="South"),
              dict(airport_id=8, latitude=1, longitude=1, altitude=1, city="c", country="k", name=None)]
     return AIRPORTS + extra
 
@@ -24,7 +24,7 @@ def _routes(spark, pairs):
 
 def test_schedule_matches_every_airport_bearing_a_name(spark):
     t = tables(spark, airport=_airports())
-    routes = _routes(spark, [("Sheremetyevo", "Sochi"), ("Nowhere", "Sochi")])
+    routes = _routes(spark, [("North", "South"), ("Nowhere", "South")])
     out = pl.expand_schedule(routes, t.airport, START, 3, 2).collect()
     assert len(out) == 2 * 3 * 2
     assert {(r["origin_airport_id"], r["destination_airport_id"]) for r in out} == {(1, 4), (1, 7)}
@@ -33,7 +33,7 @@ def test_schedule_matches_every_airport_bearing_a_name(spark):
 
 def _slots(spark):
     t = tables(spark, airport=_airports())
-    return pl.expand_schedule(_routes(spark, [("Sheremetyevo", "Sochi")]), t.airport, START, 2, 3)
+    return pl.expand_schedule(_routes(spark, [("North", "South")]), t.airport, START, 2, 3)
 
 
 def test_aircraft_draw_without_replacement(spark):
@@ -46,7 +46,7 @@ def test_aircraft_draw_without_replacement(spark):
             per_day[(r["flight_date"], r["airliner_id"])] += 1
     assert set(per_day.values()) == {1}
     filled = Counter(r["flight_date"] for r in out if r["airliner_id"] is not None)
-    assert set(filled.values()) == {5}  # "Sochi" names two airports: 6 slots a day, 5 aircraft
+    assert set(filled.values()) == {5}  # "South" names two airports: 6 slots a day, 5 aircraft
     again = pl.allocate_airliners(_slots(spark), frame(spark, "airliner", fleet), seed=3).collect()
     assert sorted(map(tuple, out), key=str) == sorted(map(tuple, again), key=str)
 
@@ -70,7 +70,7 @@ def test_resource_draw_with_replacement_stays_in_pool(spark):
     assert len(out) == 12
     for r in out:
         assert r["takeoff_airstrip_id"] in range(1, 7)
-        assert r["landing_airstrip_id"] == (18 if r["destination_airport_id"] == 4 else None)
+        assert r["landing_airstrip_id"] == (11 if r["destination_airport_id"] == 4 else None)
         assert r["origin_controller_id"] in (1, 2) and r["destination_controller_id"] is None
 
 
@@ -79,7 +79,7 @@ def test_milestones_and_padding(spark):
     flights = [dict(flight_id=1, airliner_id=3, scheduled_departure_time=t0, scheduled_arrival_time=t0 + dt.timedelta(hours=2),
                     actual_departure_time=t0, actual_arrival_time=t0 + dt.timedelta(hours=2)),
                dict(flight_id=2, airliner_id=3, scheduled_departure_time=t0, scheduled_arrival_time=t0)]
-    links = [dict(airstrip_id=18, flight_id=1, usage_type="takeoff"), dict(airstrip_id=1, flight_id=1, usage_type="landing"),
+    links = [dict(airstrip_id=11, flight_id=1, usage_type="takeoff"), dict(airstrip_id=1, flight_id=1, usage_type="landing"),
              dict(airstrip_id=2, flight_id=2, usage_type="landing")]
     t = tables(spark, airport=AIRPORTS, airstrip=STRIPS, flight=flights, flight_airstrip=links)
     rows = {(r["flight_id"], r["status"]): r for r in

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 
-from builders import AIRLINERS, AIRPORTS, CONTROLLERS, STRIPS, minutes, report, tables
+from builders import AIRLINERS, AIRPORTS, CONTROLLERS, DEGREE_KM, NORTH, SOUTH, STRIPS, minutes, report, tables
 from flightdeck.operators import assign as asg
 from flightdeck.operators import reports as rp
 from flightdeck.operators import telemetry as tm
@@ -16,7 +16,7 @@ def _flight(fid, airliner, dep, arr, adep=None, aarr=None):
 
 def _approach(spark, rows, with_flight=True):
     t = tables(spark, airport=AIRPORTS, airstrip=STRIPS, airliner=AIRLINERS,
-               flight=[_flight(1, 18, 0, 120)] if with_flight else [],
+               flight=[_flight(1, 11, 0, 120)] if with_flight else [],
                flight_airstrip=[dict(airstrip_id=1, flight_id=1, usage_type="landing")],
                airliner_position=rows)
     out = tm.detect_approach(t.airliner_position, t.flight, t.flight_airstrip, t.airstrip, t.airport)
@@ -24,20 +24,20 @@ def _approach(spark, rows, with_flight=True):
 
 
 def test_approach_within_20_km_becomes_ready_to_land(spark):
-    rows = [report(18, minutes(10), 43.552406, 39.981640, 1000, 450, "in_flight"),
-            report(18, minutes(90), 56.107778, 37.414722, 5000, 800, "in_flight")]
+    rows = [report(11, minutes(10), *SOUTH, 1000, 450, "in_flight"),
+            report(11, minutes(90), NORTH[0] + 0.135, NORTH[1], 5000, 800, "in_flight")]
     out = _approach(spark, rows)
     assert out[minutes(10)]["status"] == "in_flight"
-    assert abs(out[minutes(10)]["distance_km"] - 1393.085) < 0.01
+    assert abs(out[minutes(10)]["distance_km"] - 10 * DEGREE_KM) < 0.01
     assert out[minutes(90)]["status"] == "ready_to_land"
-    assert abs(out[minutes(90)]["distance_km"] - 15.011) < 0.01
+    assert abs(out[minutes(90)]["distance_km"] - 0.135 * DEGREE_KM) < 0.01
 
 
 def test_approach_far_away_or_without_flight_is_unchanged(spark):
-    far = _approach(spark, [report(18, minutes(90), 55.437170, 37.767994, 5000, 800, "in_flight")])
+    far = _approach(spark, [report(11, minutes(90), NORTH[0] - 0.6, NORTH[1], 5000, 800, "in_flight")])
     assert far[minutes(90)]["status"] == "in_flight"
-    assert abs(far[minutes(90)]["distance_km"] - 63.537) < 0.01
-    none = _approach(spark, [report(18, minutes(90), 56.107778, 37.414722, 5000, 800, "in_flight")],
+    assert abs(far[minutes(90)]["distance_km"] - 0.6 * DEGREE_KM) < 0.01
+    none = _approach(spark, [report(11, minutes(90), NORTH[0] + 0.135, NORTH[1], 5000, 800, "in_flight")],
                      with_flight=False)
     assert none[minutes(90)]["status"] == "in_flight"
     assert none[minutes(90)]["distance_km"] is None
@@ -45,38 +45,38 @@ def test_approach_far_away_or_without_flight_is_unchanged(spark):
 
 def test_approach_boundary_and_faulty_overwrite(spark):
     # 0.179 degrees of latitude is 19.904 km, 0.180 is 20.015 km
-    rows = [report(18, minutes(1), 55.972778 + 0.179, 37.414722, 5000, 800, "faulty"),
-            report(18, minutes(2), 55.972778 + 0.180, 37.414722, 5000, 800, "in_flight")]
+    rows = [report(11, minutes(1), NORTH[0] + 0.179, NORTH[1], 5000, 800, "faulty"),
+            report(11, minutes(2), NORTH[0] + 0.180, NORTH[1], 5000, 800, "in_flight")]
     out = _approach(spark, rows)
     assert out[minutes(1)]["status"] == "ready_to_land"
     assert out[minutes(2)]["status"] == "in_flight"
 
 
 def _flight_world(spark, positions, strip_status="not_free"):
-    strips = [dict(s, current_status=strip_status) if s["airstrip_id"] in (1, 18) else s for s in STRIPS]
+    strips = [dict(s, current_status=strip_status) if s["airstrip_id"] in (1, 11) else s for s in STRIPS]
     return tables(spark, airport=AIRPORTS, airstrip=strips, airliner=AIRLINERS,
-                  flight=[_flight(1, 24, 0, 120)],
-                  flight_airstrip=[dict(airstrip_id=18, flight_id=1, usage_type="takeoff"),
+                  flight=[_flight(1, 12, 0, 120)],
+                  flight_airstrip=[dict(airstrip_id=11, flight_id=1, usage_type="takeoff"),
                                    dict(airstrip_id=1, flight_id=1, usage_type="landing")],
                   airliner_position=positions)
 
 
 def test_takeoff_landing_strip_release_and_actual_times(spark):
-    rows = [report(24, minutes(1), 43.45, 39.956667, 30, 250, "ready_for_takeoff"),
-            report(24, minutes(3), 43.45, 39.956667, 127, 401, "ready_for_takeoff"),
-            report(24, minutes(130), 55.972778, 37.414722, 193, 5, "ready_to_land")]
+    rows = [report(12, minutes(1), *SOUTH, 30, 250, "ready_for_takeoff"),
+            report(12, minutes(3), *SOUTH, 127, 401, "ready_for_takeoff"),
+            report(12, minutes(130), *NORTH, 193, 5, "ready_to_land")]
     t = _flight_world(spark, rows)
     ctx = (t.flight, t.flight_airstrip, t.airstrip, t.airport)
     take = {r["time"]: r for r in tm.detect_takeoff(t.airliner_position, *ctx).collect()}
     assert take[minutes(1)]["status"] == "ready_for_takeoff" and take[minutes(1)]["flight_id"] is None
     assert take[minutes(3)]["status"] == "in_flight"
-    assert (take[minutes(3)]["flight_id"], take[minutes(3)]["airstrip_id"]) == (1, 18)
+    assert (take[minutes(3)]["flight_id"], take[minutes(3)]["airstrip_id"]) == (1, 11)
     land = {r["time"]: r for r in tm.detect_landing(t.airliner_position, t.flight, t.flight_airstrip).collect()}
     assert land[minutes(130)]["status"] == "waiting_to_be_checked_by_a_mechanic"
     assert (land[minutes(130)]["flight_id"], land[minutes(130)]["airstrip_id"]) == (1, 1)
     events = tm.phase_events(t.airliner_position, *ctx)
     strips = {r["airstrip_id"]: r["current_status"] for r in tm.release_airstrips(events, t.airstrip).collect()}
-    assert strips[18] == "free" and strips[1] == "free"
+    assert strips[11] == "free" and strips[1] == "free"
     flights, quarantine = tm.stamp_flight_actuals(events, t.flight)
     f = flights.collect()[0]
     assert f["actual_departure_time"] == minutes(3) and f["actual_arrival_time"] == minutes(130)
@@ -84,12 +84,12 @@ def test_takeoff_landing_strip_release_and_actual_times(spark):
 
 
 def test_takeoff_boundaries(spark):
-    rows = [report(24, minutes(1), 43.45, 39.956667, 200, 400, "ready_for_takeoff"),
-            report(24, minutes(2), 43.45, 39.956667, 200, 400.01, "ready_for_takeoff"),
-            report(24, minutes(3), 43.45, 39.956667, 126, 500, "ready_for_takeoff"),
-            report(24, minutes(4), 43.45, 39.956667, 127, 500, "ready_for_takeoff"),
-            report(24, minutes(5), 43.45, 39.956667, None, 500, "ready_for_takeoff"),
-            report(24, minutes(6), 43.45, 39.956667, 500, 500, "in_flight")]
+    rows = [report(12, minutes(1), *SOUTH, 200, 400, "ready_for_takeoff"),
+            report(12, minutes(2), *SOUTH, 200, 400.01, "ready_for_takeoff"),
+            report(12, minutes(3), *SOUTH, 126, 500, "ready_for_takeoff"),
+            report(12, minutes(4), *SOUTH, 127, 500, "ready_for_takeoff"),
+            report(12, minutes(5), *SOUTH, None, 500, "ready_for_takeoff"),
+            report(12, minutes(6), *SOUTH, 500, 500, "in_flight")]
     t = _flight_world(spark, rows)
     out = {r["time"]: r["status"] for r in
            tm.detect_takeoff(t.airliner_position, t.flight, t.flight_airstrip, t.airstrip, t.airport).collect()}
@@ -98,16 +98,16 @@ def test_takeoff_boundaries(spark):
 
 
 def test_landing_boundaries_and_no_earlier_departure(spark):
-    rows = [report(24, minutes(130), 55.97, 37.41, 193, 10, "ready_to_land"),
-            report(24, minutes(131), 55.97, 37.41, 193, 9.99, "ready_to_land"),
-            report(29, minutes(131), 55.97, 37.41, 193, 1, "ready_to_land")]
+    rows = [report(12, minutes(130), *NORTH, 193, 10, "ready_to_land"),
+            report(12, minutes(131), *NORTH, 193, 9.99, "ready_to_land"),
+            report(17, minutes(131), *NORTH, 193, 1, "ready_to_land")]
     t = _flight_world(spark, rows)
     out = {(r["airliner_id"], r["time"]): r for r in
            tm.detect_landing(t.airliner_position, t.flight, t.flight_airstrip).collect()}
-    assert out[(24, minutes(130))]["status"] == "ready_to_land"
-    assert out[(24, minutes(131))]["status"] == "waiting_to_be_checked_by_a_mechanic"
-    assert out[(29, minutes(131))]["status"] == "waiting_to_be_checked_by_a_mechanic"
-    assert out[(29, minutes(131))]["flight_id"] is None
+    assert out[(12, minutes(130))]["status"] == "ready_to_land"
+    assert out[(12, minutes(131))]["status"] == "waiting_to_be_checked_by_a_mechanic"
+    assert out[(17, minutes(131))]["status"] == "waiting_to_be_checked_by_a_mechanic"
+    assert out[(17, minutes(131))]["flight_id"] is None
     events = tm.phase_events(t.airliner_position, t.flight, t.flight_airstrip, t.airstrip, t.airport)
     flights, quarantine = tm.stamp_flight_actuals(events, t.flight)
     assert flights.collect()[0]["actual_arrival_time"] is None
@@ -115,7 +115,7 @@ def test_landing_boundaries_and_no_earlier_departure(spark):
 
 
 def test_slow_report_at_destination_lands_in_one_step(spark):
-    rows = [report(24, minutes(100), 55.972778, 37.414722, 193, 3, "in_flight")]
+    rows = [report(12, minutes(100), *NORTH, 193, 3, "in_flight")]
     t = _flight_world(spark, rows)
     log = tm.status_change_log(t.airliner_position, t.flight, t.flight_airstrip, t.airstrip, t.airport).collect()
     assert [(r["reported_status"], r["status"]) for r in log] == [("in_flight", "waiting_to_be_checked_by_a_mechanic")]
@@ -128,25 +128,25 @@ def _requests(rows):
 def test_controller_cases(spark):
     crew = [dict(employee_id=4, flight_id=1), dict(employee_id=4, flight_id=2), dict(employee_id=5, flight_id=3),
             dict(employee_id=5, flight_id=4), dict(employee_id=6, flight_id=5)]
-    flights = [_flight(i, 23 + i, 0, 120) for i in range(1, 7)]
+    flights = [_flight(i, 11 + i, 0, 120) for i in range(1, 7)]
     t = tables(spark, employee=CONTROLLERS, flight=flights, flight_employee=crew,
-               assignment_request=_requests([dict(kind="controller", airliner_id=29, airport_id=1)]))
+               assignment_request=_requests([dict(kind="controller", airliner_id=17, airport_id=1)]))
     r = asg.assign_controller(t.assignment_request, t.flight, t.employee, t.flight_employee).collect()[0]
     assert (r["flight_id"], r["employee_id"], r["outcome"]) == (6, 6, "assigned")
 
-    one = tables(spark, employee=CONTROLLERS, flight=[_flight(1, 25, 0, 120)],
-                 assignment_request=_requests([dict(kind="controller", airliner_id=25, airport_id=1)]))
+    one = tables(spark, employee=CONTROLLERS, flight=[_flight(1, 13, 0, 120)],
+                 assignment_request=_requests([dict(kind="controller", airliner_id=13, airport_id=1)]))
     r = asg.assign_controller(one.assignment_request, one.flight, one.employee, one.flight_employee).collect()[0]
     assert (r["employee_id"], r["outcome"]) == (4, "assigned")
 
-    done = tables(spark, employee=CONTROLLERS, flight=[_flight(1, 24, 0, 120, minutes(1), minutes(119))],
-                  assignment_request=_requests([dict(kind="controller", airliner_id=24, airport_id=1)]))
+    done = tables(spark, employee=CONTROLLERS, flight=[_flight(1, 12, 0, 120, minutes(1), minutes(119))],
+                  assignment_request=_requests([dict(kind="controller", airliner_id=12, airport_id=1)]))
     r = asg.assign_controller(done.assignment_request, done.flight, done.employee, done.flight_employee).collect()[0]
     assert (r["employee_id"], r["outcome"]) == (None, "no_active_flight")
 
 
 def test_controller_idle_wins_and_departed_adds_no_load(spark):
-    flights = [_flight(1, 24, 0, 120, adep=minutes(1)), _flight(2, 25, 0, 120), _flight(3, 26, 0, 120)]
+    flights = [_flight(1, 12, 0, 120, adep=minutes(1)), _flight(2, 13, 0, 120), _flight(3, 14, 0, 120)]
     crew = [dict(employee_id=4, flight_id=1), dict(employee_id=5, flight_id=2)]
     t = tables(spark, employee=CONTROLLERS, flight=flights, flight_employee=crew)
     load = {r["employee_id"]: r["current_flights"] for r in
@@ -159,7 +159,7 @@ STRIP2_ARRIVALS = [90, 96, 102, 105, 99, 93]
 
 
 def _strip_world(spark, requests):
-    flights = [_flight(i + 1, 24, STRIP2_DEPARTURES[i], STRIP2_ARRIVALS[i]) for i in range(6)]
+    flights = [_flight(i + 1, 12, STRIP2_DEPARTURES[i], STRIP2_ARRIVALS[i]) for i in range(6)]
     later = [93, 96, 99, 102, 105, 108, 111]
     on = [3, 4, 4, 5, 5, 6, 6]
     flights += [_flight(7 + i, 1, later[i], 180 + i) for i in range(7)]
@@ -187,8 +187,8 @@ def test_strips_in_call_order(spark):
 def test_strip_window_is_inclusive(spark):
     import datetime as dt
     hair = dt.timedelta(microseconds=1)
-    flights = [_flight(1, 24, 0, 100), _flight(2, 25, 70, 300), _flight(4, 27, 95, 105)]
-    flights.append(dict(flight_id=3, airliner_id=26, scheduled_departure_time=minutes(130) + hair,
+    flights = [_flight(1, 12, 0, 100), _flight(2, 13, 70, 300), _flight(4, 15, 95, 105)]
+    flights.append(dict(flight_id=3, airliner_id=14, scheduled_departure_time=minutes(130) + hair,
                         scheduled_arrival_time=minutes(400)))
     links = [dict(airstrip_id=1, flight_id=2, usage_type="takeoff"), dict(airstrip_id=1, flight_id=3, usage_type=None),
              dict(airstrip_id=1, flight_id=4, usage_type="landing")]
