@@ -68,7 +68,7 @@ class WordCache(dict):
         return value
 
 
-def text_slices(texts: pa.Array, size: int = 12 << 20):
+def text_slices(texts: pa.Array, size: int = 10 << 20):
     """The texts in runs of about ``size`` bytes, a longer text alone; nulls become empty."""
     texts = texts.fill_null("")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)

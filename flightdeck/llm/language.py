@@ -23,7 +23,7 @@ from flightdeck.llm.common import WordCache, stored, table
 WORD = re.compile(r"[^\W\d_]+")  # runs of letters
 LONGEST_RUN = 5
 SAMPLE = 2000  # labelled texts per language that a model is fitted on, about
-KEEP = 3       # occurrences from which words and runs are kept
+KEEP = 5       # occurrences from which words and runs are kept
 UNKNOWN = "und"
 
 
@@ -90,7 +90,7 @@ class Identifier:
     def __init__(self, model: dict):
         self.languages = model["languages"]
         self.scores = model["scores"]
-        self.words = WordCache(self.word_score)
+        self.words = WordCache(self.word_score, 100_000)
 
     def word_score(self, word: str) -> bytes:
         """The word's log frequency in each language, as packed floats."""

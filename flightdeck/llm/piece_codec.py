@@ -61,7 +61,7 @@ class MergeEncoder:
         plain_run = f"[^{SPACE}{alone}{marks}]+"
         lead, inner = (f"[{marks}]*", rf"(?:(?<![^\W_])[{marks}]+)?") if marks else ("", "")
         self.word = re.compile(f"(?=[^{alone}]){SPACE}*{lead}(?:{plain_run}{inner})*" + (f"|{alone}" if alone else ""))
-        self.words = WordCache(lambda word: array("i", self.encode_word(word)).tobytes(), 450_000)
+        self.words = WordCache(lambda word: array("i", self.encode_word(word)).tobytes(), 380_000)
 
     def _compatible(self, pair: tuple[int, int]) -> bool:
         """Merge both pieces' characters anew, best score first, leftmost first: does none cross between them?"""
