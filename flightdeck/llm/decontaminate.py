@@ -210,7 +210,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 .groupBy("text_a", "text_b", "text_c").agg(F.collect_set(
                     F.struct("item_id", F.col("item_text").alias("text"), "at", "item_at")).alias("hits")))
         found = docs.withColumns({c: e for c, e in zip(("text_a", "text_b", "text_c"), _same_text())}).join(
-            stored(hits, "benchmark-hits"), ["text_a", "text_b", "text_c"], "left").drop("text_a", "text_b", "text_c")
+            # Hits grow with the corpus, so they are never broadcast.
+            stored(hits, "benchmark-hits").hint("merge"), ["text_a", "text_b", "text_c"], "left").drop("text_a", "text_b", "text_c")
     return (found.withColumn("settled", settled(F.col("text"), F.col("hits"))).select(
         *docs.columns, "settled.*").withColumn(
         "contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))))
