@@ -19,6 +19,13 @@ def epoch_seconds(c: str | Column) -> Column:
     return day * 86400 + F.hour(col) * 3600 + F.minute(col) * 60 + F.second(col)
 
 
+def elapsed_seconds(start: str, end: str) -> Column:
+    """Seconds from one wall-clock time to another, as a decimal that keeps microseconds."""
+    gap = F.col(end) - F.col(start)
+    day, hour, minute, second = (F.extract(F.lit(part), gap) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return day.cast("long") * 86400 + hour * 3600 + minute * 60 + second
+
+
 def bucket_of(c: str | Column, width_s: int) -> Column:
     return F.floor(epoch_seconds(c) / F.lit(width_s)).cast("long")
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightdeck.operators import flights as fl
+from flightdeck.operators import operations as op
 from flightdeck.operators import reports as rp
 from flightdeck.sources.catalog import Tables
+from flightdeck.sources.ingest import telemetry_feed_ingest
 
 
 def top_controllers(spark: SparkSession, root: str) -> DataFrame:
@@ -96,3 +98,29 @@ def flight_timeline(spark: SparkSession, root: str, flight_ids: DataFrame) -> Da
 
 def position_history(spark: SparkSession, root: str, airliner_ids: DataFrame) -> DataFrame:
     return rp.position_history(Tables(spark, root).airliner_position, airliner_ids)
+
+
+def airport_daily_operations(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return op.airport_daily_operations(t.flight, t.flight_airstrip, t.airstrip, t.flight_ticket)
+
+
+def airstrip_weekly_use(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return op.airstrip_weekly_use(t.airstrip, t.flight_airstrip, t.flight)
+
+
+def maintenance_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return op.maintenance_turnaround(t.airliner_position, t.flight)
+
+
+def flight_tracks(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    accepted, _ = telemetry_feed_ingest(t.airliner_position, t.airliner)
+    return op.flight_tracks(t.flight, accepted, t.flight_airstrip, t.airstrip, t.airport)
+
+
+def schedule_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return op.schedule_conflicts(t.flight, t.flight_airstrip, t.airstrip, t.flight_employee, t.employee)
