@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightdeck.llm.common import table, vocabulary
+from flightdeck.llm.common import stored, table, vocabulary
 from flightdeck.llm.token_files import token_ids
 
 BAND = 1024  # lengths summed together before the sums over all lengths
@@ -26,6 +26,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     smallest length with 0.5 or more is the median). Null lengths are left out.
     """
     counts = lengths.filter(F.col("n_tokens").isNotNull()).groupBy("n_tokens").agg(F.count(F.lit(1)).alias("docs"))
+    counts = stored(counts, "length-counts")  # read twice below, while documents are encoded once
     counts = counts.withColumns({"band": F.floor(F.col("n_tokens") / BAND), "tokens": F.col("n_tokens") * F.col("docs")})
     # Sums run inside bands of lengths, and over the few bands; no task sees every length.
     bands = counts.groupBy("band").agg(F.sum("docs").alias("band_docs"), F.sum("tokens").alias("band_tokens"))
