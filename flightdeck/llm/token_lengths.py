@@ -25,8 +25,9 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     documents were cut to it); share_at_most (of documents up to this length, so the
     smallest length with 0.5 or more is the median). Null lengths are left out.
     """
-    counts = lengths.filter(F.col("n_tokens").isNotNull()).groupBy("n_tokens").agg(F.count(F.lit(1)).alias("docs"))
-    counts = stored(counts, "length-counts")  # read twice below, while documents are encoded once
+    counts = lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("docs"))
+    # Stored, as it is read twice below; a filter before this point would compute every length a second time.
+    counts = stored(counts, "length-counts").filter(F.col("n_tokens").isNotNull())
     counts = counts.withColumns({"band": F.floor(F.col("n_tokens") / BAND), "tokens": F.col("n_tokens") * F.col("docs")})
     # Sums run inside bands of lengths, and over the few bands; no task sees every length.
     bands = counts.groupBy("band").agg(F.sum("docs").alias("band_docs"), F.sum("tokens").alias("band_tokens"))
