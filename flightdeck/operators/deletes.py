@@ -1,4 +1,4 @@
-"""Deleting airports and passengers along the declared references.
+"""Deleting records along the declared references.
 
 Cascading references remove descendants, set-null references keep the child
 and drop its reference, and no-action references block the whole delete.
@@ -153,3 +153,68 @@ def airport_delete_report(t: Tables, airport_ids: DataFrame, blocked: bool) -> D
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def _asked(requests: DataFrame, table: str, key: str) -> DataFrame:
+    return requests.filter(F.col("table_name") == table).select("table_name", "record_id", F.col("record_id").alias(key)).distinct()
+
+
+def requested_flights(t: Tables, requests: DataFrame) -> DataFrame:
+    """The flights that each request (table_name, record_id) for an aircraft or a flight would remove."""
+    flights = t.flight.select("flight_id", "airliner_id").distinct()
+    columns = ["table_name", "record_id", "flight_id"]
+    return (flights.join(_asked(requests, "airliner", "airliner_id"), "airliner_id").select(*columns)
+            .unionByName(flights.join(_asked(requests, "flight", "flight_id"), "flight_id").select(*columns)).distinct())
+
+
+def request_blockers(t: Tables, requests: DataFrame) -> DataFrame:
+    """The crew rows that forbid a request: they name its employee, or a flight that it would remove."""
+    crew = t.flight_employee.select("employee_id", "flight_id").distinct()
+    columns = ["table_name", "record_id", "employee_id", "flight_id"]
+    return (crew.join(requested_flights(t, requests), "flight_id").select(*columns)
+            .unionByName(crew.join(_asked(requests, "employee", "employee_id"), "employee_id").select(*columns)))
+
+
+def judge_requests(t: Tables, requests: DataFrame, blockers: DataFrame) -> DataFrame:
+    """Per request, judged alone: whether it is blocked, and how many rows it removes and leaves without a reference."""
+    def rows(df: DataFrame, table: str, key: str, nulled: bool = False) -> DataFrame:
+        counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).join(_asked(requests, table, key), key)
+        return counts.select("table_name", "record_id", (F.lit(0) if nulled else F.col("_n")).cast("long").alias("removed"),
+                             (F.col("_n") if nulled else F.lit(0)).cast("long").alias("nulled"))
+
+    of_flight = t.flight.select("flight_id").unionByName(t.flight_ticket.select("flight_id")) \
+        .unionByName(t.flight_airstrip.select("flight_id")).groupBy("flight_id").agg(F.count(F.lit(1)).alias("removed"))
+    parts = requested_flights(t, requests).join(of_flight, "flight_id") \
+        .select("table_name", "record_id", "removed", F.lit(0).cast("long").alias("nulled"))
+    for part in (rows(t.airliner, "airliner", "airliner_id"), rows(t.airliner_position, "airliner", "airliner_id"),
+                 rows(t.airstrip, "airstrip", "airstrip_id"), rows(t.flight_airstrip, "airstrip", "airstrip_id"),
+                 rows(t.passenger, "passenger", "passenger_id"), rows(t.employee, "employee", "employee_id"),
+                 rows(t.flight_ticket, "passenger", "passenger_id", nulled=True)):
+        parts = parts.unionByName(part)
+    key = ["table_name", "record_id"]
+    totals = parts.groupBy(*key).agg(F.sum("removed").alias("removed"), F.sum("nulled").alias("nulled"))
+    judged = (requests.select(*key).distinct().join(totals, key, "left")
+              .join(blockers.select(*key).distinct().withColumn("_blocked", F.lit(True)), key, "left"))
+    blocked = F.coalesce("_blocked", F.lit(False))
+    count = lambda c: F.when(blocked, F.lit(0)).otherwise(F.coalesce(c, F.lit(0))).cast("long")
+    return judged.select(*key, blocked.alias("blocked"), count("removed").alias("rows_removed"), count("nulled").alias("rows_nulled"))
+
+
+def apply_requests(t: Tables, granted: DataFrame) -> dict[str, DataFrame]:
+    """The new content of every table that the granted requests can change."""
+    def without(df: DataFrame, table: str, key: str) -> DataFrame:
+        return df.join(_asked(granted, table, key).select(key), key, "left_anti").select(*df.columns)
+
+    flights = requested_flights(t, granted).select("flight_id").distinct()
+    ticket, links = (df.join(flights, "flight_id", "left_anti").select(*df.columns) for df in (t.flight_ticket, t.flight_airstrip))
+    gone = _asked(granted, "passenger", "passenger_id").select("passenger_id", F.lit(True).alias("_gone"))
+    ticket = ticket.join(gone, "passenger_id", "left").withColumn("passenger_id", F.when(F.col("_gone").isNull(), F.col("passenger_id")))
+    return {"airliner": without(t.airliner, "airliner", "airliner_id"),
+            "airliner_position": without(t.airliner_position, "airliner", "airliner_id"),
+            "flight": t.flight.join(flights, "flight_id", "left_anti").select(*t.flight.columns),
+            "flight_ticket": ticket.select(*t.flight_ticket.columns),
+            "flight_airstrip": without(links, "airstrip", "airstrip_id"),
+            "airstrip": without(t.airstrip, "airstrip", "airstrip_id"),
+            "passenger": without(t.passenger, "passenger", "passenger_id"),
+            "employee": without(t.employee, "employee", "employee_id"),
+            "flight_employee": t.flight_employee}

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightdeck.operators import deletes as dl
 from flightdeck.operators import quality as q
 from flightdeck.sources.catalog import Tables, work_dir
-from flightdeck.sources.snapshots import publish_together, write_table
+from flightdeck.sources.snapshots import publish_set, publish_together, write_table
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -116,3 +117,15 @@ def airport_delete(spark: SparkSession, root: str, airport_ids: Sequence[int],
         publish_together(spark, {n: (df, f"{out}/tables/{n}") for n, df in new.items()})
     return spark.read.parquet(write_table(report, f"{out}/report"))
 
+
+def delete_records(spark: SparkSession, root: str, requests: DataFrame, out: str | None = None) -> DataFrame:
+    """Judge delete requests (table_name, record_id) and write all tables anew with the granted ones applied.
+
+    Under ``out``: the verdicts, the rows that block requests, and the new tables, which go live together.
+    """
+    t = Tables(spark, root)
+    out = out or work_dir(spark, "delete_records")
+    blockers = spark.read.parquet(write_table(dl.request_blockers(t, requests), f"{out}/blockers"))
+    verdicts = spark.read.parquet(write_table(dl.judge_requests(t, requests, blockers), f"{out}/verdicts"))
+    publish_set(spark, dl.apply_requests(t, verdicts.filter(~F.col("blocked"))), f"{out}/tables")
+    return verdicts

@@ -113,6 +113,15 @@ def publish_together(spark: SparkSession, tables: dict[str, tuple[DataFrame, str
     return {n: f"{b}/{v}" for n, (b, v) in written.items()}
 
 
+def publish_set(spark: SparkSession, tables: dict[str, DataFrame], base: str) -> str:
+    """Write several tables into one new folder under ``base``, then switch to all of them with one pointer."""
+    version = f"v-{uuid.uuid4().hex[:12]}"
+    for name, df in tables.items():
+        write_table(df, f"{base}/{version}/{name}.parquet")
+    _write_text(spark, f"{base}/{POINTER}", version)
+    return f"{base}/{version}"
+
+
 def keyed_update(df: DataFrame, changes: DataFrame, key: str | list[str]) -> DataFrame:
     """Set the change set's columns on rows matched by key; unmatched keys add nothing.
 
