@@ -6,8 +6,9 @@ children's densities, so the element that directly holds many dense paragraphs
 stands out. That element is the start of the article. The least density on its
 way up to the body is the threshold: as long as a sibling reaches it too, the
 article goes on there and their parent is taken instead. Parts that are never
-article text, such as menus, forms, adverts or reader comments, are cut from
-the tree before.
+article text, such as menus, adverts or reader comments, are cut from the tree
+before. A class such as "has-sidebar" may also stand on the layout around an
+article, so a part is not cut for its name if the article may be inside.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from flightdeck.llm.common import table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-NEVER_TEXT = frozenset("head script style noscript template svg math iframe object canvas audio video nav footer aside form button select textarea dialog menu".split())
+NEVER_TEXT = frozenset("head script style noscript template svg math iframe object canvas audio video nav footer aside button select textarea dialog menu".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 LANDMARKS = frozenset(("article", "main"))
 # An opening tag ends an open element of these kinds, looked for up to the enclosing container.
@@ -38,10 +39,12 @@ social related recommended popup modal search toolbar skip masthead""".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "cut", "chars", "link_chars", "tags", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "cut", "around", "in_landmark", "chars", "link_chars", "tags", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: "Node | None", cut: bool = False):
         self.tag, self.parent, self.cut = tag, parent, cut
+        self.around: str | None = None  # "named" or "mentioned", see Page.around
+        self.in_landmark: bool = tag in LANDMARKS or parent is not None and parent.in_landmark
         self.parts: list[Node | str] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
@@ -74,7 +77,10 @@ class Page(HTMLParser):
                 node = node.parent
             if found:
                 self.leave(found)
-        node = Node(tag, self.open, tag in NEVER_TEXT or self.is_around(tag, dict(attrs)))
+        attrs = dict(attrs)
+        hidden = "hidden" in attrs or re.search(r"display\s*:\s*none", attrs.get("style") or "")
+        node = Node(tag, self.open, tag in NEVER_TEXT or tag not in LANDMARKS and bool(hidden))
+        node.around = self.around(tag, attrs)
         self.open.parts.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -103,21 +109,54 @@ class Page(HTMLParser):
                 return
             node = node.parent
 
-    def is_around(self, tag: str, attrs: dict) -> bool:
+    def around(self, tag: str, attrs: dict) -> str | None:
+        """Whether an element's names say that it stands around an article.
+
+        "named" if one of them consists of such words only, as "cookie-notice" does, and
+        "mentioned" if it has others too, as "has-sidebar" does, and for forms and page headers.
+        """
         if tag in LANDMARKS:
-            return False
-        if tag == "header" and not self.inside_landmark():
-            return True
-        if "hidden" in attrs or re.search(r"display\s*:\s*none", attrs.get("style") or ""):
-            return True
-        names = " ".join(attrs.get(key) or "" for key in ("class", "id", "role"))
-        return not AROUND.isdisjoint(re.split(r"[\s_\-\d]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())) if names.strip() else False
-
-    def inside_landmark(self) -> bool:
-        node = self.open
-        while node is not None and node.tag not in LANDMARKS:
-            node = node.parent
-        return node is not None
+            return None
+        found = "mentioned" if tag == "form" or tag == "header" and not self.open.in_landmark else None
+        for name in " ".join(attrs.get(key) or "" for key in ("class", "id", "role")).split():
+            words = set(re.split(r"[_\-\d]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())) - {""}
+            if words and words <= AROUND:
+                return "named"
+            if not AROUND.isdisjoint(words):
+                found = "mentioned"
+        return found
+
+
+def cut_surroundings(page: Page) -> None:
+    """Cut the parts around the article, inner ones first.
+
+    A part stays if it holds most of the text that is left in article and main
+    elements, or on a page without these, most of all text. One whose names only
+    mention such a part also stays if it holds an article or main element with
+    text, or most of all text.
+    """
+    for node in page.nodes:
+        node.cut = node.cut or node.parent is not None and node.parent.cut
+    size = {n: sum(len(p.strip()) for p in n.parts if isinstance(p, str)) for n in page.nodes if not n.cut}
+    marked = any(n.tag in LANDMARKS for n in size)
+    core = {n: chars if n.in_landmark or not marked else 0 for n, chars in size.items()}
+    left, core_left = sum(size.values()), sum(core.values())
+    holds = set()  # elements with text in an article or main element at or below them
+    for node in reversed(list(size)):
+        if node.tag in LANDMARKS and size[node]:
+            holds.add(node)
+        if node.around and 2 * core[node] <= core_left and (
+                node.around == "named" or node not in holds and 2 * size[node] <= left):
+            node.cut = True
+            left -= size[node]
+            core_left -= core[node]
+        elif node.parent:
+            size[node.parent] += size[node]
+            core[node.parent] += core[node]
+            if node in holds:
+                holds.add(node.parent)
+    for node in page.nodes:
+        node.cut = node.cut or node.parent is not None and node.parent.cut
 
 
 def score(page: Page) -> None:
@@ -151,12 +190,8 @@ def score(page: Page) -> None:
 
 def main_node(page: Page) -> Node:
     """The element that holds the article."""
-    kept = []
-    for node in page.nodes:
-        if node.parent and node.parent.cut:
-            node.cut = True
-        if not node.cut:
-            kept.append(node)
+    cut_surroundings(page)
+    kept = [node for node in page.nodes if not node.cut]
     score(page)
     landmarks = [n for n in kept if n.tag in LANDMARKS and n.chars]
     best = max(kept, key=lambda n: n.total)  # the first, so the outermost, of equals

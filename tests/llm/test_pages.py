@@ -24,6 +24,20 @@ def test_article_without_its_surroundings():
         "Head", "A long first paragraph of the text itself.", "And a second one of similar length.", "Part", "The second section goes on with more text."]
 
 
+def test_layout_around_the_article_stays():
+    # Made-up pages.
+    text = "<p>A long first paragraph of the text itself.</p><p>And a second one of similar length.</p>"
+    want = "A long first paragraph of the text itself.\n\nAnd a second one of similar length."
+    around = '<div class="sidebar">Other things</div>'
+    for inner in (text, f"<article>{text}</article>"):
+        for wrapper in ('div class="content has-sidebar"', 'div class="post no-comments"', 'form id="page"', 'div role="banner"'):
+            page = f"<{wrapper}>{inner}{around}</{wrapper.split()[0]}>"
+            assert main_text.extract(page) == want, page
+    comments = '<div class="comments-area"><ol class="comment-list">' + f'<li class="comment"><article>{text[:49]}</article></li>' * 9 + "</ol></div>"
+    assert main_text.extract(f'<div class="has-sidebar"><article>{text}</article>{comments}</div>') == want
+    assert main_text.extract('<div class="ad">Buy now, and buy much more</div><article><p>Short.</p></article>') == "Short."
+
+
 def test_odd_pages():
     assert main_text.extract(None) == main_text.extract("") == main_text.extract("<p> </p>") == ""
     assert main_text.extract("just &lt;text&gt;") == "just <text>"
