@@ -5,7 +5,9 @@ of the text is links (composite text density). A node's density sum adds up its
 children's densities, so the element that directly holds many dense paragraphs
 stands out. That element is the start of the article. The least density on its
 way up to the body is the threshold: as long as a sibling reaches it too, the
-article goes on there and their parent is taken instead. Parts that are never
+article goes on there and their parent is taken instead. An article or main
+element bounds this; out of an article the text only goes on in other articles.
+Parts that are never
 article text, such as menus, adverts or reader comments, are cut from the tree
 before. A class such as "has-sidebar" may also stand on the layout around an
 article, so a part is not cut for its name if the article may be inside.
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Collection
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -27,6 +30,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 NEVER_TEXT = frozenset("head script style noscript template svg math iframe object canvas audio video nav footer aside button select textarea dialog menu".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 LANDMARKS = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup header".split())
 # An opening tag ends an open element of these kinds, looked for up to the enclosing container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}, "tbody": {"tr", "td", "th", "thead", "tbody"}, "tfoot": {"tr", "td", "th", "tbody"}}
@@ -188,27 +192,48 @@ def score(page: Page) -> None:
             node.parent.total += node.density
 
 
-def main_node(page: Page) -> Node:
-    """The element that holds the article."""
+def main_nodes(page: Page) -> list[Node]:
+    """The elements that hold the article, in page order; more than one if it is spread over several article elements."""
     cut_surroundings(page)
     kept = [node for node in page.nodes if not node.cut]
     score(page)
-    landmarks = [n for n in kept if n.tag in LANDMARKS and n.chars]
     best = max(kept, key=lambda n: n.total)  # the first, so the outermost, of equals
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(n.density for n in path)
-    for node in path:
-        if node.tag in LANDMARKS:
-            return node
-    if landmarks:
-        return max(landmarks, key=lambda n: n.chars)
-    while best.parent and (best.tag in INLINE or best.tag == "p" or any(
-            isinstance(p, str) and p.strip() or isinstance(p, Node) and p is not best and not p.cut and p.chars and p.density >= threshold
-            for p in best.parent.parts)):
+    bound = next((n for tag in ("article", "main") for n in reversed(path) if n.tag == tag), None)
+
+    def goes_on(part: Node | str) -> bool:
+        if isinstance(part, str):
+            return bool(part.strip())
+        # A heading is too short to be dense, but inside a landmark it belongs to the text.
+        return part is not best and not part.cut and part.chars > 0 and (part.density >= threshold or bound is not None and part.tag in HEADINGS)
+
+    while best.parent and best is not bound and (best.tag in INLINE or best.tag == "p" or any(map(goes_on, best.parent.parts))):
         best = best.parent
-    return best
+    if bound is None:
+        inside = [n for n in outermost(best, LANDMARKS) if n.chars]
+        if 2 * sum(n.chars for n in inside) <= best.chars:
+            return [best]
+    elif bound.tag == "article":
+        inside = [n for n in outermost(page.root, {"article"}) if n.chars]
+    else:
+        return [best]
+    # The threshold is close to the articles' average, which some of them never reach, so half of it is enough.
+    return [best if n is bound else n for n in inside if n is bound or 2 * n.density >= threshold] or [best]
+
+
+def outermost(top: Node, tags: Collection[str]) -> list[Node]:
+    """The elements of these kinds below ``top`` that are in no other of them, in page order."""
+    out, todo = [], [top]
+    while todo:
+        node = todo.pop()
+        if node.tag in tags:
+            out.append(node)
+        else:
+            todo.extend(p for p in reversed(node.parts) if isinstance(p, Node) and not p.cut)
+    return out
 
 
 def blocks(top: Node) -> list[str]:
@@ -241,7 +266,7 @@ def blocks(top: Node) -> list[str]:
 
 def extract(html: str | None) -> str:
     """The article's text, blocks joined by an empty line; empty for a page without text, null included."""
-    return "\n\n".join(blocks(main_node(Page(html)))) if html else ""
+    return "\n\n".join(block for node in main_nodes(Page(html)) for block in blocks(node)) if html else ""
 
 
 def main_text(html: Column) -> Column:

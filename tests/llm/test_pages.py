@@ -38,6 +38,20 @@ def test_layout_around_the_article_stays():
     assert main_text.extract('<div class="ad">Buy now, and buy much more</div><article><p>Short.</p></article>') == "Short."
 
 
+def test_density_decides_beside_and_inside_landmarks():
+    # Made-up pages.
+    long, short = ("<p>" + "word " * n + "end.</p>" for n in (60, 45))
+    one, two = (" ".join(p[3:-4].split()) for p in (long, short))
+    teaser = '<article><a href="/x">Read this too</a></article>'
+    for around in ("body", "main"):
+        page = f"<{around}><article><h1>Head</h1><div>{long * 9}</div></article><div><article>{short * 9}</article></div>{teaser}</{around}>"
+        assert main_text.extract(page).split("\n\n") == ["Head"] + [one] * 9 + [two] * 9
+    assert main_text.extract(f"<div>{long * 9}</div><article><p>Something else</p></article>").split("\n\n") == [one] * 9
+    links = '<div><a href="/1">one</a> <a href="/2">two</a></div>'
+    assert main_text.extract(f"<article><div>{long * 9}</div>{links}</article>").split("\n\n") == [one] * 9
+    assert main_text.extract(f"<article>{long}</article><div>Imprint</div>") == one
+
+
 def test_odd_pages():
     assert main_text.extract(None) == main_text.extract("") == main_text.extract("<p> </p>") == ""
     assert main_text.extract("just &lt;text&gt;") == "just <text>"
