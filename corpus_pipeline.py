@@ -19,9 +19,11 @@ def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in which no language is found."""
-    found = language.identify_documents(docs.withColumn("row", F.struct(*docs.columns)))
-    return found.filter(F.col("lang_pred") != language.UNKNOWN).select("row.*")
+    """Drop documents in which no language is found; if no labelled ones teach any language, those without letters."""
+    model = language.fit_documents(docs)
+    if not model["languages"]:
+        return docs.filter(language.has_letters(F.col("text")))
+    return docs.filter(language.identify(F.col("text"), spark, model)["lang_pred"] != language.UNKNOWN)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -144,14 +144,28 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letter to tell a language by; false for null."""
+
+    @F.arrow_udf("boolean")
+    def found(texts: pa.Array) -> pa.Array:
+        return pa.array([WORD.search(t or "") is not None for t in texts.to_pylist()], pa.bool_())
+
+    return found(text)
+
+
+def fit_documents(docs: DataFrame) -> dict:
+    """Fit a model on the labelled documents that are not held out."""
+    return fit(docs.filter(~held_out(F.col("doc_id"))).select("text", "lang", F.col("doc_id").alias("key")))
+
+
 def identify_documents(docs: DataFrame) -> DataFrame:
     """Fit on the labelled documents that are not held out, and predict the language of all.
 
     Adds held_out, lang_pred and score to every row; input columns of these
     names are replaced. Only text decides a prediction.
     """
-    seen = docs.filter(~held_out(F.col("doc_id"))).select("text", "lang", F.col("doc_id").alias("key"))
-    model = fit(seen)
+    model = fit_documents(docs)
     return (docs.withColumn("held_out", held_out(F.col("doc_id")))
             .withColumn("found", identify(F.col("text"), docs.sparkSession, model))
             .withColumns({"lang_pred": F.col("found.lang_pred"), "score": F.col("found.score")}).drop("found"))

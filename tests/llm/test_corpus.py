@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flightdeck.llm import decontaminate, language, quality_rules, shards, simhash
 
 
@@ -125,6 +126,14 @@ def test_language_of_held_out_texts(spark):
     assert language.identify_documents(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("lang", [None, "xa"])
+def test_language_stage_keeps_texts_with_letters(spark, lang):
+    rows = [(i, words(20, i), lang) for i in range(20)] + [(20, "12 34 !", lang), (21, None, lang), (22, "", lang)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == list(range(20))
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 64, 1000])
 def test_permutation_is_one_to_one(size):
     places = shards.permute(np.arange(size), size, 4)
