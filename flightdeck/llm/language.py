@@ -23,7 +23,7 @@ from flightdeck.llm.common import WordCache, stored, table
 WORD = re.compile(r"[^\W\d_]+")  # runs of letters
 LONGEST_RUN = 5
 SAMPLE = 2000  # labelled texts per language that a model is fitted on, about
-KEEP = 5       # occurrences from which words and runs are kept
+KEEP = 3       # occurrences from which words and runs are kept
 UNKNOWN = "und"
 
 
@@ -65,7 +65,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> dict:
     labelled = labelled.select("lang", "text", "key").dropna()
     texts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not texts:
-        return {"languages": [], "scores": {}}
+        return {"languages": [], "words": {}, "runs": {}, "scores": np.zeros((0, 0), np.float32)}
     share = F.create_map(*(F.lit(x) for lang, n in texts.items() for x in (lang, min(1.0, sample / n))))
     place = F.pmod(F.xxhash64("key"), F.lit(2**32)) / 2**32
     chosen = labelled.filter(place < share[F.col("lang")]).select("lang", "text")
@@ -79,9 +79,13 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> dict:
     for length, _, by in rows:
         for lang, n in by.items():
             totals[length, lang] += n
-    scores = {(length, run): np.array([math.log((by.get(lang, 0) + 0.5) / (totals[length, lang] + 1)) for lang in languages], np.float32).tobytes()
-              for length, run, by in rows}
-    return {"languages": languages, "scores": scores}
+    # One matrix for all scores, and plain strings as keys: a run's length need not be stored beside it.
+    scores = np.empty((len(rows), len(languages)), np.float32)
+    words, runs = {}, {}
+    for at, (length, run, by) in enumerate(rows):
+        scores[at] = [math.log((by.get(lang, 0) + 0.5) / (totals[length, lang] + 1)) for lang in languages]
+        (runs if length else words)[run] = at
+    return {"languages": languages, "words": words, "runs": runs, "scores": scores}
 
 
 class Identifier:
@@ -89,19 +93,18 @@ class Identifier:
 
     def __init__(self, model: dict):
         self.languages = model["languages"]
-        self.scores = model["scores"]
+        self.known, self.runs, self.scores = model["words"], model["runs"], model["scores"]
         self.words = WordCache(self.word_score, 100_000)
 
     def word_score(self, word: str) -> bytes:
         """The word's log frequency in each language, as packed floats."""
-        known = self.scores.get((0, word))
+        if word in self.known:
+            return self.scores[self.known[word]].tobytes()
         for length in range(LONGEST_RUN, 0, -1):
-            if known is not None:
-                return known
-            runs = [self.scores[length, run] for run in runs_of(word, length) if (length, run) in self.scores]
-            if runs:
-                known = np.frombuffer(b"".join(runs), np.float32).reshape(len(runs), -1).mean(axis=0).tobytes()
-        return known or bytes(4 * len(self.languages))
+            rows = [self.runs[run] for run in runs_of(word, length) if run in self.runs]
+            if rows:
+                return self.scores[rows].mean(axis=0).tobytes()
+        return bytes(4 * len(self.languages))
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """The language and its share of the probability, judged by the average word."""

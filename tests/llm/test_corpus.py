@@ -126,6 +126,14 @@ def test_language_of_held_out_texts(spark):
     assert language.identify_documents(docs.limit(0)).count() == 0
 
 
+def test_language_by_words_seen_three_times(spark):
+    # Made-up languages; xb has few texts, and its one word of its own stands in three of them.
+    rows = [(i, "ba be bi", "xa") for i in range(40)] + [(100 + i, "ba be zo", "xb") for i in range(3)] + [(200, "ba qu", "xb")]
+    model = language.fit(spark.createDataFrame(rows, "key long, text string, lang string"))
+    assert "zo" in model["words"] and "<zo" in model["runs"] and "qu" not in model["words"]
+    assert language.Identifier(model).identify("zo")[0] == "xb"
+
+
 @pytest.mark.parametrize("lang", [None, "xa"])
 def test_language_stage_keeps_texts_with_letters(spark, lang):
     rows = [(i, words(20, i), lang) for i in range(20)] + [(20, "12 34 !", lang), (21, None, lang), (22, "", lang)]
