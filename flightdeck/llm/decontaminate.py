@@ -158,7 +158,8 @@ def extend(words: list[bytes], hits: list[dict]) -> tuple[int, list[str]]:
             done[line] = start, end
         if end - start >= min(SPAN, len(other)) and end > start:
             marked[start:end] = True
-            items.add(hit["item_id"])
+            if hit["item_id"] is not None:
+                items.add(hit["item_id"])
     return int(marked.sum()), sorted(items)
 
 
@@ -188,12 +189,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     n_hit counts the words inside passages shared with an item, items lists
     those items' ids as sorted strings, and a document is contaminated if at
-    least one word in twenty is hit. Null texts have no words; items without
-    words, or without an id, match nothing. Input columns with one of the new
-    names are replaced. All rows stay, repeated ones too.
+    least one word in twenty is hit. Null texts have no words, and items without
+    words match nothing. Items without an id count like others, but are not
+    listed. Input columns with one of the new names are replaced. All rows stay,
+    repeated ones too.
     """
     docs = docs.drop("n_words", "n_hit", "items", "contaminated")
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna().distinct()
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna(subset=["text"]).distinct()
     length = F.least(F.size(F.filter(F.split(F.regexp_replace("text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " "), " "), lambda w: w != "")), F.lit(SPAN))
     items = items.withColumn("span", length).filter("span > 0")
     spans = sorted(r["span"] for r in items.select("span").distinct().collect())  # 13 values at most

@@ -76,13 +76,13 @@ def plain_passages(docs, items):
         w = split(text)
         n = min(13, len(w))
         for k in range(len(w) - n + 1 if n else 0):
-            windows.setdefault(tuple(w[k:k + n]), set()).add(str(item))
+            windows.setdefault(tuple(w[k:k + n]), set()).update([] if item is None else [str(item)])
     out = []
     for doc, text in docs:
         w, hit, found = split(text), set(), set()
         for n in {len(k) for k in windows}:
             for k in range(len(w) - n + 1):
-                if ids := windows.get(tuple(w[k:k + n])):
+                if (ids := windows.get(tuple(w[k:k + n]))) is not None:
                     hit.update(range(k, k + n))
                     found |= ids
         out.append((doc, len(w), len(hit), sorted(found), len(hit) > 0 and 20 * len(hit) >= len(w)))
@@ -99,10 +99,11 @@ def test_passages_equal_a_full_scan(spark, texts, short):
         passage = (items[rng.randrange(30)][1]).split()
         start, n = rng.randrange(len(passage)), rng.choice([5, 12, 13, 14, 30])
         docs.append((i, words(rng.randint(0, 90), 1000 + i, 300) + " " + " ".join(passage[start:start + n]).upper() + ", " + words(rng.randint(0, 90), 2000 + i, 300)))
-    docs += [(5, docs[5][1]), (5, None), (6, ""), (None, items[0][1]), (7, "One two! é"), (8, "zero one two three four five six seven")]
+    docs += [(5, docs[5][1]), (5, None), (6, ""), (None, items[0][1]), (7, "One two! é"), (9, items[31][1]), (8, "zero one two three four five six seven")]
     got = decontaminate.find_passages(texts(docs).withColumn("items", F.lit(1)), spark.createDataFrame(items, "item_id long, text string"))
     got = sorted(((r.doc_id, r.n_words, r.n_hit, r["items"], r.contaminated) for r in got.collect()), key=str)
-    assert got == plain_passages(docs, [x for x in items if x[0] is not None])
+    assert got == plain_passages(docs, items)
+    assert (9, 20, 20, [], True) in got
 
 
 def test_passages_without_benchmark(spark, texts):
