@@ -1,7 +1,8 @@
 """The corpus pipeline: from raw documents to token ids, one stage after another.
 
 Each stage takes ``(spark, docs, root)``, with ``docs`` as the stage before left
-them, and returns the documents it keeps. The last returns their token ids.
+them, and returns the documents it keeps. The last returns their token ids, and
+a digest of the text that these decode to.
 """
 
 from __future__ import annotations
@@ -37,8 +38,9 @@ def no_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Encode what is left: doc_id and token ids, each document with its end id."""
-    return docs.select("doc_id", piece_codec.encode(F.col("text"), vocabulary("piece_bpe_32k.model")).alias("ids"))
+    """Encode what is left and decode it again: doc_id, token ids with the end id, and the SHA-256 of the decoded text."""
+    coded = piece_codec.encode_documents(docs, vocabulary("piece_bpe_32k.model"))
+    return coded.select("doc_id", "ids", F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -46,7 +48,7 @@ STAGES = [
     ("language identification", known_language),
     ("near-duplicate removal", one_of_each),
     ("benchmark decontamination", no_benchmarks),
-    ("token encoding", tokens),
+    ("token encoding and decoding", tokens),
 ]
 
 

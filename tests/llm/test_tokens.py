@@ -1,5 +1,6 @@
 """Token encoding, packing, files and length sums, against the tokenizer libraries and plain sums."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flightdeck.llm import packed_ids, piece_codec, token_files, token_lengths
 from flightdeck.llm.common import new_folder
 
@@ -89,3 +91,10 @@ def test_length_histogram_answers_every_limit(spark):
         assert r.tokens_truncated == sum(min(n, r.n_tokens) for n in known)
         assert r.share_at_most == pytest.approx(sum(n <= r.n_tokens for n in known) / len(known))
     assert token_lengths.length_histogram(spark.range(0).select(F.col("id").alias("n_tokens"))).count() == 0
+
+
+def test_last_pipeline_stage_decodes_its_ids(spark, texts):
+    rows = [(1, "Some words, and more."), (2, ""), (3, None), (4, "ß日本é́ 😀")]
+    got = {r.doc_id: r for r in corpus_pipeline.tokens(spark, texts(rows), "").collect()}
+    assert {i: r.decoded_sha256 for i, r in got.items()} == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in rows}
+    assert all(len(r.ids) >= 1 for r in got.values())
