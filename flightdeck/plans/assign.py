@@ -49,9 +49,9 @@ def batch_id(requests: DataFrame) -> str:
     return hashlib.sha1(f"{row['h']}:{row['n']}".encode()).hexdigest()[:16]
 
 
-def _table_copy(spark: SparkSession, root: str, name: str) -> str:
-    """The stored table that batches append to: the same folder for the same source tables."""
-    source = hashlib.sha1(f"{root.rstrip('/')}/{name}".encode()).hexdigest()[:12]
+def _table_copy(spark: SparkSession, root: str, name: str, stored: DataFrame) -> str:
+    """The stored table that batches append to: the same folder for the same source table, another once its rows change."""
+    source = hashlib.sha1(f"{root.rstrip('/')}/{name}:{batch_id(stored)}".encode()).hexdigest()[:12]
     return f"{shared_folder(spark)}/assigned-{source}"
 
 
@@ -79,13 +79,13 @@ def controller_assignment_batch(spark: SparkSession, root: str, out: str | None
     """Controllers for all controller requests in call order, appended to the stored crew table.
 
     The table is ``flight_employee`` under ``out``, by default a folder in the
-    session's shared storage that belongs to ``root``. Running a batch again
-    appends nothing and returns the same outcomes.
+    session's shared storage that belongs to ``root`` and its crew rows. Running a
+    batch again appends nothing and returns the same outcomes.
     """
     t = Tables(spark, root)
     return _run_batch(
         spark, t.flight_employee, "flight_employee", t.assignment_request.filter(F.col("kind") == "controller"),
-        out or _table_copy(spark, root, "flight_employee"),
+        out or _table_copy(spark, root, "flight_employee", t.flight_employee),
         lambda crew: asg.assign_controllers_sequential(t.assignment_request, t.flight, t.employee, crew),
         lambda made: made.select("employee_id", "flight_id"))
 
@@ -98,6 +98,6 @@ def landing_strip_assignment_batch(spark: SparkSession, root: str, out: str | No
     t = Tables(spark, root)
     return _run_batch(
         spark, t.flight_airstrip, "flight_airstrip", t.assignment_request.filter(F.col("kind") == "airstrip"),
-        out or _table_copy(spark, root, "flight_airstrip"),
+        out or _table_copy(spark, root, "flight_airstrip", t.flight_airstrip),
         lambda links: asg.assign_landing_airstrips_sequential(t.assignment_request, t.flight, t.airstrip, links),
         lambda made: made.select("airstrip_id", "flight_id", F.lit("landing").alias("usage_type")))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 from unittest import mock
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +63,21 @@ def test_batches_are_appended_to_the_stored_table_once(spark, data_dir, job, nam
     assert spark.read.parquet(f"{out}/{name}").count() == before + made
 
 
+def test_default_table_is_kept_until_its_source_changes(spark, data_dir):
+    root = folder()
+    shutil.copytree(os.path.join(data_dir, "sf0.001"), root, copy_function=shutil.copyfile, dirs_exist_ok=True)
+    with mock.patch.object(assign, "write_table", wraps=assign.write_table) as write:
+        assign.controller_assignment_batch(spark, root)
+        first = write.call_count
+        assign.controller_assignment_batch(spark, root)
+        assert first == write.call_count == 3
+        crew = pq.read_table(f"{root}/flight_employee.parquet")
+        pq.write_table(crew.slice(1), f"{root}/flight_employee.parquet")
+        spark.catalog.clearCache()
+        assign.controller_assignment_batch(spark, root)
+        assert write.call_count == 6
+
+
 def test_a_corrected_batch_is_another_batch(spark):
     rows = [dict(seq=1, kind="controller", airliner_id=1, airport_id=1, requested_at=minutes(1))]
     fixed = [rows[0] | dict(airport_id=2)]
