@@ -53,6 +53,20 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[ends[0]:ends[-1]], ends - ends[0]
 
 
+_held: dict = {}
+
+
+def held(key, make):
+    """What ``make`` returned for this key, kept between the tasks of a Python worker.
+
+    A worker keeps one such object, a model for instance, and drops it when another is asked for.
+    """
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
+
+
 class WordCache(dict):
     """Remembers what ``make`` returns for a word; forgets all once it holds ``limit`` words."""
 
@@ -68,7 +82,7 @@ class WordCache(dict):
         return value
 
 
-def text_slices(texts: pa.Array, size: int = 10 << 20):
+def text_slices(texts: pa.Array, size: int = 4 << 20):
     """The texts in runs of about ``size`` bytes, a longer text alone; nulls become empty."""
     texts = texts.fill_null("")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)

@@ -134,37 +134,31 @@ def fingerprints(text: Column, spans: list[int]) -> Column:
     return selected(text)
 
 
-def extend(words: list[bytes], hits: list[dict]) -> tuple[int, list[str]]:
+def extend(words: list[bytes], items: list[dict]) -> tuple[int, list[str]]:
     """How many words lie in shared passages, and which items they come from.
 
-    Each hit names an item, its text, and the words where a shared run begins in
-    the document (at) and in the item (item_at).
+    Each item has its text, the ids it goes by, and its hits: the words where a
+    shared run begins in the document (at) and in the item (item_at).
     """
     marked = np.zeros(len(words), bool)
-    items, known, done = set(), {}, {}
-    for hit in sorted(hits, key=lambda h: (h["text"], h["at"] - h["item_at"], h["at"])):
-        other = known.get(hit["text"])
-        if other is None:
-            other = known[hit["text"]] = words_of(hit["text"])
-        line = hit["text"], hit["at"] - hit["item_at"]
-        start, end = done.get(line, (0, 0))
-        if not start <= hit["at"] < end:
-            start = end = hit["at"]
-            shift = hit["item_at"] - start
-            while end < len(words) and end + shift < len(other) and words[end] == other[end + shift]:
-                end += 1
-            while start > 0 and start + shift > 0 and words[start - 1] == other[start + shift - 1]:
-                start -= 1
-            done[line] = start, end
-        if end - start >= min(SPAN, len(other)) and end > start:
-            marked[start:end] = True
-            if hit["item_id"] is not None:
-                items.add(hit["item_id"])
-    return int(marked.sum()), sorted(items)
+    found = set()
+    for item in items:
+        other, line, start, end = words_of(item["text"]), None, 0, 0
+        for shift, at in sorted((hit["item_at"] - hit["at"], hit["at"]) for hit in item["hits"]):
+            if shift != line or at >= end:  # else the run lies in the passage just measured
+                line, start, end = shift, at, at
+                while end < len(words) and end + shift < len(other) and words[end] == other[end + shift]:
+                    end += 1
+                while start > 0 and start + shift > 0 and words[start - 1] == other[start + shift - 1]:
+                    start -= 1
+            if end - start >= min(SPAN, len(other)) and end > start:
+                marked[start:end] = True
+                found.update(item["item_ids"])
+    return int(marked.sum()), sorted(found)
 
 
 def settled(text: Column, hits: Column) -> Column:
-    """A struct of n_words, n_hit and items, from a text and its shared runs."""
+    """A struct of n_words, n_hit and items, from a text and the items it shares runs with."""
 
     @F.arrow_udf("n_words long, n_hit long, items array<string>")
     def measured(texts: pa.Array, found: pa.Array) -> pa.Array:
@@ -184,6 +178,35 @@ def _same_text() -> list[Column]:
     return [F.xxhash64("text").alias("text_a"), F.crc32(F.col("text").cast("binary")).alias("text_b"), F.octet_length("text").alias("text_c")]
 
 
+def _measured(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Every document as a struct ``doc``, beside its n_words, n_hit, items and contaminated."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), *_same_text())
+    # Equal items are one item with several ids; a number stands for it until its text is needed.
+    items = (benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna(subset=["text"])
+             .groupBy("text").agg(F.collect_set("item_id").alias("item_ids")))
+    length = F.least(F.size(F.filter(F.split(F.regexp_replace("text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " "), " "), lambda w: w != "")), F.lit(SPAN))
+    items = stored(items.withColumns({"span": length, "item": F.monotonically_increasing_id()}).filter("span > 0"), "benchmark-items")
+    spans = sorted(r["span"] for r in items.select("span").distinct().collect())  # 13 values at most
+    if not spans:
+        found = rows.withColumn("shared", F.lit(None).cast(
+            "array<struct<item_ids:array<string>,text:string,hits:array<struct<at:int,item_at:int>>>>"))
+    else:
+        item_runs = (items.withColumn("f", F.explode(fingerprints(F.col("text"), spans))).filter("f.span = span")
+                     .select("f.hash", "f.span", F.col("f.at").alias("item_at"), "item"))
+        doc_runs = (docs.filter(F.col("text").isNotNull()).select(*_same_text(), fingerprints(F.col("text"), spans).alias("f"))
+                    .select("text_a", "text_b", "text_c", F.explode("f").alias("f"))
+                    .select("text_a", "text_b", "text_c", "f.*"))
+        text_key = ["text_a", "text_b", "text_c"]
+        hits = (doc_runs.join(stored(item_runs, "benchmark-runs"), ["hash", "span"])
+                .groupBy(*text_key, "item").agg(F.collect_set(F.struct("at", "item_at")).alias("hits")))
+        shared = (hits.join(items.select("item", "item_ids", "text"), "item")
+                  .groupBy(*text_key).agg(F.collect_list(F.struct("item_ids", "text", "hits")).alias("shared")))
+        # Hits grow with the corpus, so they are never broadcast.
+        found = rows.join(stored(shared, "benchmark-hits").hint("merge"), text_key, "left")
+    return found.select("doc", settled(F.col("doc.text"), F.col("shared")).alias("settled")).select("doc", "settled.*").withColumn(
+        "contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Add to every document n_words, n_hit, items and contaminated.
 
@@ -194,29 +217,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     listed. Input columns with one of the new names are replaced. All rows stay,
     repeated ones too.
     """
-    docs = docs.drop("n_words", "n_hit", "items", "contaminated")
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna(subset=["text"]).distinct()
-    length = F.least(F.size(F.filter(F.split(F.regexp_replace("text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " "), " "), lambda w: w != "")), F.lit(SPAN))
-    items = items.withColumn("span", length).filter("span > 0")
-    spans = sorted(r["span"] for r in items.select("span").distinct().collect())  # 13 values at most
-    if not spans:
-        found = docs.withColumn("hits", F.lit(None).cast("array<struct<item_id:string,text:string,at:int,item_at:int>>"))
-    else:
-        item_runs = (items.withColumn("f", F.explode(fingerprints(F.col("text"), spans))).filter("f.span = span")
-                     .select("f.hash", "f.span", F.col("f.at").alias("item_at"), "item_id", F.col("text").alias("item_text")))
-        item_runs = stored(item_runs, "benchmark-runs")
-        doc_runs = (docs.filter(F.col("text").isNotNull()).select(*_same_text(), fingerprints(F.col("text"), spans).alias("f"))
-                    .select("text_a", "text_b", "text_c", F.explode("f").alias("f"))
-                    .select("text_a", "text_b", "text_c", "f.*"))
-        hits = (doc_runs.join(item_runs, ["hash", "span"])
-                .groupBy("text_a", "text_b", "text_c").agg(F.collect_set(
-                    F.struct("item_id", F.col("item_text").alias("text"), "at", "item_at")).alias("hits")))
-        found = docs.withColumns({c: e for c, e in zip(("text_a", "text_b", "text_c"), _same_text())}).join(
-            # Hits grow with the corpus, so they are never broadcast.
-            stored(hits, "benchmark-hits").hint("merge"), ["text_a", "text_b", "text_c"], "left").drop("text_a", "text_b", "text_c")
-    return (found.withColumn("settled", settled(F.col("text"), F.col("hits"))).select(
-        *docs.columns, "settled.*").withColumn(
-        "contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))))
+    new = ("n_words", "n_hit", "items", "contaminated")
+    return _measured(docs.drop(*new), benchmark).select("doc.*", *new)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that are not contaminated, as they were; null and empty texts stay."""
+    return _measured(docs, benchmark).filter(~F.col("contaminated")).select("doc.*")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -10,17 +10,18 @@ largest sum over all its words.
 from __future__ import annotations
 
 import math
-import re
+import uuid
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm.common import WordCache, stored, table
+from flightdeck.llm.common import WordCache, held, stored, table
 
-WORD = re.compile(r"[^\W\d_]+")  # runs of letters
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")  # letters with their marks, such as vowel signs
 LONGEST_RUN = 5
 SAMPLE = 2000  # labelled texts per language that a model is fitted on, about
 KEEP = 3       # occurrences from which words and runs are kept
@@ -54,12 +55,13 @@ def _counted(batches):
             names=["lang", "length", "run", "n"])
 
 
-def fit(labelled: DataFrame, sample: int = SAMPLE) -> dict:
+def fit(labelled: DataFrame, sample: int = SAMPLE, keep: int = KEEP) -> dict:
     """Fit a model on rows with text, lang and key.
 
     ``sample`` bounds the texts per language: of a language with more, those
     with the smallest hashes of ``key`` are taken, in that number on average.
-    So the model that is gathered is bounded too. Rows without a language or a
+    So the model that is gathered is bounded too. ``keep`` is the number of
+    occurrences from which a word or run is part of the model. Rows without a language or a
     text are left out; without any row the model knows no language.
     """
     labelled = labelled.select("lang", "text", "key").dropna()
@@ -72,7 +74,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> dict:
     counts = (chosen.mapInArrow(_counted, "lang string, length int, run string, n long")
               .groupBy("length", "run", "lang").agg(F.sum("n").alias("n"))
               .groupBy("length", "run").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"), F.sum("n").alias("all"))
-              .filter(F.col("all") >= KEEP))
+              .filter(F.col("all") >= keep))
     languages = sorted(texts)
     rows = [(r["length"], r["run"], r["n"]) for r in stored(counts.select("length", "run", "n"), "language-counts").toLocalIterator()]
     totals: Counter = Counter()
@@ -117,24 +119,13 @@ class Identifier:
         return self.languages[best], float(1 / np.exp(mean - mean[best]).sum())
 
 
-_identifiers: dict[int, Identifier] = {}
-
-
-def _identifier(model: dict) -> Identifier:
-    """The worker's one identifier for a model, with the words it has scored so far."""
-    if id(model) not in _identifiers:
-        _identifiers.clear()
-        _identifiers[id(model)] = Identifier(model)
-    return _identifiers[id(model)]
-
-
 def identify(text: Column, spark: SparkSession, model: dict) -> Column:
     """A struct of lang_pred and score (0 to 1); ``und`` and 0 for a text without letters, null included."""
-    shared = spark.sparkContext.broadcast(model)
+    shared, name = spark.sparkContext.broadcast(model), uuid.uuid4().hex
 
     @F.arrow_udf("lang_pred string, score double")
     def language(texts: pa.Array) -> pa.Array:
-        identifier = _identifier(shared.value)
+        identifier = held(name, lambda: Identifier(shared.value))
         found = [identifier.identify(t) for t in texts.to_pylist()]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                                           names=["lang_pred", "score"])
@@ -169,9 +160,9 @@ def identify_documents(docs: DataFrame) -> DataFrame:
     names are replaced. Only text decides a prediction.
     """
     model = fit_documents(docs)
-    return (docs.withColumn("held_out", held_out(F.col("doc_id")))
-            .withColumn("found", identify(F.col("text"), docs.sparkSession, model))
-            .withColumns({"lang_pred": F.col("found.lang_pred"), "score": F.col("found.score")}).drop("found"))
+    kept = docs.drop("held_out", "lang_pred", "score")
+    return (kept.select(F.struct(*kept.columns).alias("doc"), identify(F.col("text"), docs.sparkSession, model).alias("found"))
+            .select("doc.*", held_out(F.col("doc.doc_id")).alias("held_out"), "found.*"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

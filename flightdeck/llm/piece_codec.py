@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import re
 from array import array
-from functools import lru_cache
 from itertools import pairwise
 
 import ahocorasick
@@ -22,10 +21,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm.common import WordCache, joined_ids, table, text_slices, vocabulary
+from flightdeck.llm.common import WordCache, held, joined_ids, table, text_slices, vocabulary
 
 SPACE = "▁"  # stands for a space inside pieces
 
@@ -49,7 +48,7 @@ class MergeEncoder:
         for piece, i in self.ids.items():
             self.matcher.add_word(piece, (i, len(piece)))
         self.matcher.make_automaton()
-        self.compatible: dict[tuple[int, int], bool] = WordCache(self._compatible, 1_000_000)
+        self.compatible: dict[int, bool] = WordCache(self._compatible, 500_000)  # by both ids in one number
         longer = [p for p in self.ids if len(p) > 1]
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in longer):
             raise ValueError("pieces that go on after a space are not supported")
@@ -61,11 +60,11 @@ class MergeEncoder:
         plain_run = f"[^{SPACE}{alone}{marks}]+"
         lead, inner = (f"[{marks}]*", rf"(?:(?<![^\W_])[{marks}]+)?") if marks else ("", "")
         self.word = re.compile(f"(?=[^{alone}]){SPACE}*{lead}(?:{plain_run}{inner})*" + (f"|{alone}" if alone else ""))
-        self.words = WordCache(lambda word: array("i", self.encode_word(word)).tobytes(), 380_000)
+        self.words = WordCache(lambda word: array("i", self.encode_word(word)).tobytes(), 300_000)
 
-    def _compatible(self, pair: tuple[int, int]) -> bool:
+    def _compatible(self, pair: int) -> bool:
         """Merge both pieces' characters anew, best score first, leftmost first: does none cross between them?"""
-        left, right = self.text[pair[0]], self.text[pair[1]]
+        left, right = self.text[pair >> 32], self.text[pair & 0xFFFFFFFF]
         parts, between = [*left, *right], len(left) - 1  # between: the pair of parts on either side of the seam
         never = -float("inf")
         score = [self.score.get(a + b, never) for a, b in pairwise(parts)]
@@ -98,10 +97,10 @@ class MergeEncoder:
                 at += 1
                 first, piece = len(out), longest[at]
                 continue
-            before = out[-1] if len(out) > first else None
+            before = out[-1] << 32 if len(out) > first else None
             while piece is not None:
                 end = at + length[piece]
-                if (before is None or compatible[before, piece]) and not failed[end >> 3] >> (end & 7) & 1:
+                if (before is None or compatible[before | piece]) and not failed[end >> 3] >> (end & 7) & 1:
                     break
                 piece = shorter[piece]
             if piece is None:
@@ -134,44 +133,35 @@ class MergeEncoder:
         return out
 
 
-@lru_cache(maxsize=1)
 def _encoder(model_file: str) -> MergeEncoder:
-    return MergeEncoder(model_file)
-
-
-def encode(text: Column, model_file: str) -> Column:
-    """The text's piece ids followed by the end id, as array<int>; a null text is an empty one."""
-
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        coder = _encoder(model_file)
-        end = np.array([coder.end_id], np.int32).tobytes()
-        parts = [ids + end for ids in coder.encode(texts)]
-        offsets = np.cumsum([0, *map(len, parts)]) // 4
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(parts), np.int32)))
-
-    return ids(text)
-
-
-def decode(ids: Column, model_file: str) -> Column:
-    """The text that piece ids stand for; null ids give an empty text."""
-
-    @F.arrow_udf("string")
-    def texts(rows: pa.Array) -> pa.Array:
-        library = _encoder(model_file).library
-        values, ends = rows.values.to_numpy(), rows.offsets.to_numpy()
-        return pa.array([library.decode(values[a:b].tolist()) for a, b in pairwise(ends)], pa.string())
-
-    return texts(ids)
+    return held(("pieces", model_file), lambda: MergeEncoder(model_file))
+
+
+def _coded(batches, model_file: str):
+    """Batches of doc_id and text as doc_id, ids and decoded text, a few megabytes of text at a time."""
+    coder = _encoder(model_file)
+    end = np.array([coder.end_id], np.int32).tobytes()
+    for batch in batches:
+        at = 0
+        for texts in text_slices(batch["text"]):
+            parts = [ids + end for ids in coder.encode(texts)]
+            ends = np.cumsum([0, *map(len, parts)]) // 4
+            values = np.frombuffer(b"".join(parts), np.int32)
+            decoded = [coder.library.decode(values[a:b].tolist()) for a, b in pairwise(ends)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"][at:at + len(texts)], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)),
+                 pa.array(decoded, pa.string())], names=["doc_id", "ids", "decoded"])
+            at += len(texts)
 
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """One row per document: doc_id, its token ids with the end id, and the text decoded from them.
 
-    Repeated rows stay; other input columns are left out.
+    A null text is encoded as an empty one. Repeated rows stay; other input columns are left out.
     """
-    ids = docs.select("doc_id", encode(F.col("text"), model_file).alias("ids"))
-    return ids.withColumn("decoded", decode(F.col("ids"), model_file))
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _coded(batches, model_file), f"doc_id {doc_id}, ids array<int>, decoded string")
 
 
 def digests(encoded: DataFrame) -> DataFrame:

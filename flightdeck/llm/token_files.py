@@ -11,8 +11,8 @@ from __future__ import annotations
 import re
 import struct
 import uuid
-from functools import lru_cache
 from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flightdeck.llm import packed_ids
-from flightdeck.llm.common import WordCache, joined_ids, new_folder, stored, table, text_slices, vocabulary
+from flightdeck.llm.common import WordCache, held, joined_ids, new_folder, stored, table, text_slices, vocabulary
 
 END_ID = 2
 MAGIC = b"IDS8B001"
@@ -67,9 +67,8 @@ class WordTokenizer:
         return out
 
 
-@lru_cache(maxsize=1)
 def tokenizer(file: str) -> WordTokenizer:
-    return WordTokenizer(file)
+    return held(("word tokenizer", file), lambda: WordTokenizer(file))
 
 
 def token_ids(text: Column, file: str, end_id: int | None = END_ID) -> Column:
@@ -84,7 +83,7 @@ def token_ids(text: Column, file: str, end_id: int | None = END_ID) -> Column:
 
 
 def write_file(out, batches) -> tuple[int, int]:
-    """Write batches of doc_id and ids to one file; returns the numbers of documents and ids."""
+    """Write documents to one file, from pairs of doc_ids and their packed ids; returns the numbers of documents and ids."""
     docs, sizes, rest, words_written, total = [], [], np.zeros(0, np.uint32), 0, 0
     out.write(MAGIC)
 
@@ -95,9 +94,8 @@ def write_file(out, batches) -> tuple[int, int]:
         sizes.append(lengths)
         words_written += len(words)
 
-    for batch in batches:
-        ids = batch["ids"].to_pylist()
-        docs.append(pa.record_batch({"doc_id": batch["doc_id"].cast(pa.int64()), "n": pa.array([len(x) // 4 for x in ids], pa.int64())}))
+    for doc_ids, ids in batches:
+        docs.append(pa.record_batch({"doc_id": doc_ids.cast(pa.int64()), "n": pa.array([len(x) // 4 for x in ids], pa.int64())}))
         rest = np.concatenate([rest, np.frombuffer(b"".join(ids), "<u4")])
         total += sum(map(len, ids)) // 4
         while len(rest) >= packed_ids.BLOCK:
@@ -157,7 +155,8 @@ def write_tokens(docs: DataFrame, folder: str, file: str) -> DataFrame:
     with one doc_id are in an order fixed by their texts. Other columns are left out.
     """
     ranged = (docs.select("doc_id", "text").withColumn("tie", F.xxhash64("text")).repartitionByRange("doc_id", "tie")
-              .sortWithinPartitions("doc_id", "tie").select("doc_id", token_ids(F.col("text"), file).alias("ids")))
+              .sortWithinPartitions("doc_id", "tie").select("doc_id", "text"))
+    end = struct.pack("<I", END_ID)
 
     def write(batches):
         first = next(batches, None)
@@ -168,12 +167,15 @@ def write_tokens(docs: DataFrame, folder: str, file: str) -> DataFrame:
         part = TaskContext.get().partitionId()
         name = f"part-{part:06}-{uuid.uuid4().hex}.ids"
 
-        def all_batches():
-            yield first
-            yield from batches
+        def encoded():
+            for batch in chain([first], batches):
+                at = 0
+                for texts in text_slices(batch["text"]):
+                    yield batch["doc_id"][at:at + len(texts)], [ids + end for ids in tokenizer(file).encode(texts)]
+                    at += len(texts)
 
         with store.open_output_stream(f"{base}/{name}") as out:
-            n_docs, tokens = write_file(out, all_batches())
+            n_docs, tokens = write_file(out, encoded())
         yield pa.RecordBatch.from_pydict({"part": [part], "path": [f"{folder}/{name}"], "docs": [n_docs], "tokens": [tokens]})
 
     files = stored(ranged.mapInArrow(write, "part long, path string, docs long, tokens long"), "token-files")

@@ -160,3 +160,40 @@ def test_shards_are_even_and_gapless(spark):
     assert all(sorted(slots) == list(range(len(slots))) for slots in by.values())
     assert {len(slots) for slots in by.values()} == {25, 26}
     assert shards.shard(docs.limit(0), ["doc_id"], 40).count() == 0
+
+
+def test_long_items_and_clashing_columns(spark, texts):
+    passage = words(60_000, 1, 10**6)
+    docs = texts([(i, f"{i} {passage}") for i in range(12)] + [(20, words(30)), (21, None)])
+    docs = docs.withColumns({c: F.lit("kept") for c in ("hits", "text_a", "settled", "doc", "shared")})
+    benchmark = spark.createDataFrame([(1, passage), (2, passage), (3, words(40, 2))], "item_id long, text string")
+    got = decontaminate.find_passages(docs, benchmark)
+    assert all(r["items"] == (["1", "2"] if r.doc_id < 20 else []) and {r.hits, r.text_a, r.settled, r.doc, r.shared} == {"kept"} for r in got.collect())
+    assert [r.n_hit for r in got.filter("doc_id = 3").collect()] == [60_000]
+
+
+def test_filtering_stages_return_documents_as_they_were(spark, texts, tmp_path):
+    benchmark = words(40, 1)
+    spark.createDataFrame([(1, benchmark)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = texts([(1, words(60, 2)), (2, f"{words(30, 3)} {benchmark}"), (3, None), (4, "few words")]).withColumns(
+        {c: F.lit("kept") for c in ("failed", "measured", "items", "n_hit", "found", "doc")})
+    for stage, left in ((corpus_pipeline.quality, {1, 2}), (corpus_pipeline.no_benchmarks, {1, 3, 4})):
+        for rows, want in ((docs, left), (docs.limit(0), set())):
+            got = stage(spark, rows, str(tmp_path))
+            assert got.columns == docs.columns
+            assert {r.doc_id for r in got.collect()} == want and all(set(r[2:]) == {"kept"} for r in got.collect())
+
+
+def test_letters_take_their_marks_and_numbers_are_none():
+    assert language.words_of("हिन्दी x² ½ Ⅷ été") == ["हिन्दी", "x", "été"]
+
+
+def test_models_in_turn_do_not_mix(spark):
+    # Made-up languages with one word each.
+    for turn in range(3):
+        a, b = f"a{turn}", f"b{turn}"
+        rows = spark.createDataFrame([(i, "ba ba", a) for i in range(9)] + [(10 + i, "zo zo", b) for i in range(9)], "key long, text string, lang string")
+        model = language.fit(rows, keep=1)
+        got = rows.select("lang", language.identify(F.col("text"), spark, model)["lang_pred"].alias("got")).collect()
+        assert all(r.lang == r.got for r in got)
+        del model
