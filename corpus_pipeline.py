@@ -15,8 +15,9 @@ from flightdeck.llm.common import stored, table, vocabulary
 
 
 def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that fail the current quality policy."""
-    return quality_rules.ledger(docs).filter(quality_rules.passes()).select(*docs.columns)
+    """Drop documents that fail the current quality policy, null and empty texts among them."""
+    rows = docs.select("text", F.struct(*docs.columns).alias("doc"))
+    return quality_rules.ledger(rows).filter(quality_rules.passes()).select("doc.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -28,13 +29,13 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest doc_id."""
+    """Keep one document of each group of near duplicates: the one with the smallest doc_id, and one row of equal ids."""
     return simhash.keep_one(docs)
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents contaminated with benchmark items."""
-    return decontaminate.find_passages(docs, table(spark, root, "benchmark")).filter(~F.col("contaminated")).select(*docs.columns)
+    """Drop documents contaminated with benchmark items; texts without words, null included, are not."""
+    return decontaminate.drop_contaminated(docs, table(spark, root, "benchmark"))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
