@@ -17,74 +17,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.llm.common import stored, table, text_bytes
+from flightdeck.llm.word_hashes import BASE, mix, word_hashes
 
 SPAN = 13  # words that must be shared
 RUN = 5    # words hashed together, fewer for shorter items
-PIECE = 1 << 20  # bytes hashed at a time
-BASE = 0x9E3779B97F4A7C15 | 1  # odd, so that its powers can be inverted modulo 2**64
 
 # Lower-cases A-Z; every other byte below 128 that is no digit or letter becomes a blank.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
-_FOLD = np.frombuffer(FOLD, np.uint8)
 
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(FOLD).split()
 
 
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of BASE and of its inverse."""
-    out = []
-    for base in (BASE, pow(BASE, -1, 2**64)):
-        powers = np.full(count, base, np.uint64)
-        powers[0] = 1
-        out.append(np.cumprod(powers, dtype=np.uint64))
-    return out[0], out[1]
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)  # an odd multiplier that spreads the bits
-    return x ^ (x >> np.uint64(29))
-
-
-def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word in the texts, and the number of the text that each word is in.
-
-    ``data`` holds the UTF-8 bytes of all texts, ``ends`` where they begin and end.
-    """
-    hashes, starts = [], []
-    powers = inverse = None
-    at, edge = 0, np.zeros(len(data) + 1, bool)
-    edge[ends] = True
-    while at < len(data):
-        stop = min(at + PIECE, len(data))
-        while True:  # end between words, or at the end of a text
-            folded = _FOLD[data[at:stop]]
-            cuts = np.flatnonzero(folded == 32)
-            if stop == len(data) or len(cuts):
-                break
-            stop = min(stop + PIECE, len(data))
-        if stop < len(data):
-            stop = at + int(cuts[-1]) + 1
-            folded = folded[:stop - at]
-        solid = folded != 32
-        begins = solid.copy()
-        begins[1:] &= ~solid[:-1] | edge[at + 1:stop]
-        finishes = solid.copy()
-        finishes[:-1] &= ~solid[1:] | edge[at + 1:stop]
-        first, last = np.flatnonzero(begins), np.flatnonzero(finishes)
-        if powers is None or len(powers) < len(folded):
-            powers, inverse = _powers(max(len(folded), PIECE if len(data) > PIECE else 1))
-        sums = np.cumsum((folded.astype(np.uint64) + np.uint64(1)) * powers[:len(folded)], dtype=np.uint64)
-        before = np.where(first > 0, sums[first - 1], np.uint64(0))
-        hashes.append(_mix((sums[last] - before) * inverse[first]))
-        starts.append(first + at)
-        at = stop
-    if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(hashes), np.searchsorted(ends, np.concatenate(starts), side="right") - 1
-
-
 def winnow(words: np.ndarray, text: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
     """Selected hashes of word runs, and the index of the word where each begins.
 
@@ -100,7 +45,7 @@ def winnow(words: np.ndarray, text: np.ndarray, span: int) -> tuple[np.ndarray,
     runs = np.zeros(count, np.uint64)
     for k in range(run):
         runs = runs * np.uint64(BASE) + words[k:k + count]
-    runs = _mix(runs)
+    runs = mix(runs)
     spans = len(words) - span + 1
     least = runs[:spans].copy()
     for k in range(1, window):
@@ -118,7 +63,7 @@ def fingerprints(text: Column, spans: list[int]) -> Column:
 
     @F.arrow_udf("array<struct<span:int,hash:long,at:int>>")
     def selected(texts: pa.Array) -> pa.Array:
-        words, owner = word_hashes(*text_bytes(texts))
+        words, owner = word_hashes(*text_bytes(texts), FOLD)
         first = np.searchsorted(owner, np.arange(len(texts)))
         parts = [(span, *winnow(words, owner, span)) for span in spans]
         at = np.concatenate([p[2] for p in parts])
