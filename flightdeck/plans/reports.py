@@ -8,7 +8,7 @@ from flightdeck.operators import flights as fl
 from flightdeck.operators import operations as op
 from flightdeck.operators import reports as rp
 from flightdeck.sources.catalog import Tables
-from flightdeck.sources.ingest import telemetry_feed_ingest
+from flightdeck.sources import ingest
 
 
 def top_controllers(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +117,7 @@ def maintenance_turnaround(spark: SparkSession, root: str) -> DataFrame:
 
 def flight_tracks(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    accepted, _ = telemetry_feed_ingest(t.airliner_position, t.airliner)
+    accepted, _ = ingest.telemetry_feed_ingest(t.airliner_position, t.airliner)
     return op.flight_tracks(t.flight, accepted, t.flight_airstrip, t.airstrip, t.airport)
 
 

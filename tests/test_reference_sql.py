@@ -18,8 +18,9 @@ PLAN_MODULES = ["flightdeck.plans.reports", "flightdeck.plans.telemetry", "fligh
 def job(name):
     for m in PLAN_MODULES:
         mod = importlib.import_module(m)
-        if hasattr(mod, name):
-            return getattr(mod, name)
+        found = getattr(mod, name, None)
+        if getattr(found, "__module__", None) == m:  # not one that the module only imports
+            return found
     raise LookupError(name)
 
 
