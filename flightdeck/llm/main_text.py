@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Collection
 from html.parser import HTMLParser
 
@@ -27,8 +28,14 @@ from pyspark.sql import functions as F
 from flightdeck.llm.common import table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-NEVER_TEXT = frozenset("head script style noscript template svg math iframe object canvas audio video nav footer aside button select textarea dialog menu".split())
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split())
+NEVER_TEXT = frozenset("head script style noscript template svg annotation annotation-xml iframe object canvas audio video nav footer aside button select textarea dialog menu".split())
+INLINE = frozenset("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr
+math merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover
+semantics""".split())
+# Elements that may stand in a page's head, and those whose start ends an open paragraph.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+ENDS_PARAGRAPH = frozenset("""address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4
+h5 h6 header hgroup hr li listing main menu nav ol p pre search section summary table ul xmp""".split())
 LANDMARKS = frozenset(("article", "main"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup header".split())
 # An opening tag ends an open element of these kinds, looked for up to the enclosing container.
@@ -41,6 +48,8 @@ notice notices notification alert navigation nav navbar menu breadcrumb breadcru
 footer contentinfo comment comments commentlist disqus respond reply replies newsletter subscribe subscription signup login share sharing
 social related recommended popup modal search toolbar skip masthead""".split())
 
+READERS = frozenset("comment comments commentlist disqus respond reply replies".split())
+
 
 class Node:
     __slots__ = ("tag", "parent", "parts", "cut", "around", "in_landmark", "chars", "link_chars", "tags", "link_tags", "density", "total")
@@ -61,16 +70,35 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Node("body", None)
         self.nodes = [self.root]
+        self.counts: Counter = Counter()  # open elements by tag
+        self.in_vain: dict[str, Node] = {}  # where the search for an open element of a tag last found none to close
         self.feed(html)
         self.close()
 
     def leave(self, node: Node) -> None:
-        self.open = node.parent or self.root
+        """Close an open element with all that is open in it."""
+        while self.open is not node:
+            self.counts[self.open.tag] -= 1
+            self.open = self.open.parent
+        self.counts[node.tag] -= 1
+        self.open = node.parent
+
+    def leave_head(self) -> None:
+        """The head ends with the first thing that can't be in it, whether it is closed or not."""
+        if self.counts["head"]:
+            node = self.open
+            while node.tag != "head":
+                node = node.parent
+            self.leave(node)
 
     def handle_starttag(self, tag, attrs):
-        if tag in ("html", "body"):
+        if tag == "html" or tag == "head" and len(self.nodes) > 1:
+            return
+        if tag not in IN_HEAD:
+            self.leave_head()
+        if tag == "body":
             return
-        if tag not in INLINE:
+        if tag in ENDS_PARAGRAPH:
             self.end_paragraph()
         if tag in ENDS:
             node = self.open
@@ -89,41 +117,54 @@ class Page(HTMLParser):
         self.nodes.append(node)
         if tag not in VOID:
             self.open = node
+            self.counts[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)  # a slash closes void elements only
 
     def handle_endtag(self, tag):
-        node = self.open
-        while node is not self.root and node.tag != tag:
-            if node.tag in CONTAINERS and tag in INLINE | {"p", "li"}:
+        if not self.counts[tag] or self.in_vain.get(tag) is self.open:
+            return
+        node, bounded = self.open, tag in INLINE or tag in ("p", "li")
+        while node.tag != tag:
+            if bounded and node.tag in CONTAINERS:
+                self.in_vain[tag] = self.open
                 return
             node = node.parent
-        if node is not self.root:
-            self.leave(node)
+        self.leave(node)
 
     def handle_data(self, data):
+        if self.open.tag == "head" and data.strip():
+            self.leave_head()
         self.open.parts.append(data)
 
     def end_paragraph(self) -> None:
+        if not self.counts["p"] or self.in_vain.get("<p") is self.open:
+            return
         node = self.open
-        while node is not self.root and (node.tag in INLINE or node.tag == "p"):
-            if node.tag == "p":
-                self.leave(node)
-                return
+        while node.tag in INLINE:
             node = node.parent
+        if node.tag == "p":
+            self.leave(node)
+        else:
+            self.in_vain["<p"] = self.open
 
     def around(self, tag: str, attrs: dict) -> str | None:
         """Whether an element's names say that it stands around an article.
 
         "named" if one of them consists of such words only, as "cookie-notice" does, and
         "mentioned" if it has others too, as "has-sidebar" does, and for forms and page headers.
+        Paragraphs and headings inside an article are text, whatever they are called.
         """
-        if tag in LANDMARKS:
+        inside = self.open.in_landmark
+        if tag in LANDMARKS or inside and (tag == "p" or tag in HEADINGS):
             return None
-        found = "mentioned" if tag == "form" or tag == "header" and not self.open.in_landmark else None
-        for name in " ".join(attrs.get(key) or "" for key in ("class", "id", "role")).split():
+        found = "mentioned" if tag == "form" or tag == "header" else None
+        names = [(key, name) for key in ("class", "id", "role") for name in (attrs.get(key) or "").split()]
+        for key, name in names:
             words = set(re.split(r"[_\-\d]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())) - {""}
+            if key == "id" and tag == "section" and inside and READERS.isdisjoint(words):
+                continue  # made from the heading of a part of the article
             if words and words <= AROUND:
                 return "named"
             if not AROUND.isdisjoint(words):

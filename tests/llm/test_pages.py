@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import time
 
 from flightdeck.llm import archives, main_text
 from flightdeck.llm.common import new_folder
@@ -82,3 +83,34 @@ def test_small_payloads_are_not_revisits(spark):
     read = lambda df: archives.payloads(archives.read_chunks(archives.write_archives(df, new_folder(spark, "warc"), min_bytes=3)))
     assert {r.page_id: r.refers_to for r in read(pages).collect()} == {1: None, 2: None, 3: 4, 4: None}
     assert read(pages.limit(0)).count() == 0
+
+
+def test_pages_may_leave_out_the_end_of_the_head():
+    # Made-up pages.
+    for head in ("<head><title>T</title><meta charset=utf-8>", "<html><head><title>T</title>", "<head><script>x</script></head>"):
+        for body in ("<body>", ""):
+            assert main_text.extract(f"{head}{body}<p>Some words.<p>And more.") == "Some words.\n\nAnd more.", (head, body)
+    assert main_text.extract("<head><title>T</title>Only text") == "Only text"
+
+
+def test_names_made_from_headings_do_not_cut_an_article():
+    # A made-up page.
+    page = """<article><h1>Shop sites</h1><h2 id="search">Search</h2><p>How to find things.</p><h2 id="comments">Comments</h2><p class="notice">Mind the gap.</p>
+<section id="advertising"><h2>Advertising</h2><p>What it is about.</p></section><section id="comments"><p>First! Nice text.</p></section></article>"""
+    assert main_text.extract(page).split("\n\n") == ["Shop sites", "Search", "How to find things.", "Comments", "Mind the gap.", "Advertising", "What it is about."]
+
+
+def test_formulas_and_drawings_stay_inside_their_paragraph():
+    # Made-up pages.
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow><annotation>x = 1</annotation></semantics></math>"
+    for inner in ("<svg><path d='0'/><text>no</text></svg>", "<script>no</script>", "<button>no</button>", "<select><option>no</select>"):
+        assert main_text.extract(f"<p>Let {formula} be{inner} true.</p><p>More.</p>") == "Let x=1 be true.\n\nMore.", inner
+
+
+def test_stray_tags_take_no_longer_than_others():
+    # Made-up pages whose tags do not match.
+    began = time.process_time()
+    assert main_text.extract("<i>" * 50_000 + "</u>" * 100_000 + "text") == "text"
+    assert main_text.extract("<b><div>" + "<i>" * 50_000 + "</b>" * 100_000 + "text") == "text"
+    assert main_text.extract("<p><object></object><i>" + "<i>" * 50_000 + "<br>" * 50_000 + "text") == "text"
+    assert time.process_time() - began < 30
