@@ -195,6 +195,13 @@ def _place(blocks: Column, salt: str) -> Column:
     return F.pmod(F.xxhash64("id", F.lit(salt)), blocks).cast("int")
 
 
+def _different(members: DataFrame) -> DataFrame:
+    """Of buckets with the same members, which would only repeat a comparison, one."""
+    members = stored(members, "buckets")
+    content = members.groupBy("bucket").agg(F.bit_xor(F.xxhash64("id")).alias("mixed"), F.count(F.lit(1)).alias("sets"), F.min("id").alias("least"))
+    return members.join(content.groupBy("mixed", "sets", "least").agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket")
+
+
 def components(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Columns node and root for every set that has a link, root being one set of its component.
 
@@ -250,7 +257,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     unique = stored(unique, "distinct-sets")
     placed = unique.select("id", "n", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1").select("bucket")
-    members = stored(placed.join(shared, "bucket"), "shared-buckets")
+    members = stored(_different(placed.join(shared, "bucket")), "shared-buckets")
     wanted = members.select("id").distinct().join(unique.select("id", "text_a", "text_b"), "id")
     texts = docs.select("text", *keys).join(stored(wanted, "sets-in-buckets"), ["text_a", "text_b"]).groupBy("id").agg(F.min("text").alias("text"))
     sets = stored(texts.select("id", shingles(F.col("text")).alias("shingles")), "shingles")
