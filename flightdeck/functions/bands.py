@@ -1,14 +1,14 @@
-"""Band join of probe times against event times on the same resource.
+"""Counting by time: how many flights are near a moment on the same strip.
 
-"Flights on this strip within 30 minutes of that time" is a range predicate,
-which Spark would run as a nested loop.  Both sides are cut into buckets as
-wide as the band; a probe meets only its own bucket and the two neighbours,
-so the join is an equi-join on (resource, bucket) followed by the exact bound.
+"Flights on this strip within 30 minutes of that time" is a range predicate.
+Joining flights with flights would make a row for every pair that is near each
+other, which grows with the square of a strip's traffic.  The count is taken as a
+running sum instead: each flight enters and leaves the count at known times.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,34 +30,46 @@ def bucket_of(c: str | Column, width_s: int) -> Column:
     return F.floor(epoch_seconds(c) / F.lit(width_s)).cast("long")
 
 
-def band_matches(probes: DataFrame, events: DataFrame, resource: str, probe_time: str,
-                 event_time: str, minutes: int) -> DataFrame:
-    """All (probe, event) pairs on one resource with |event_time - probe_time| <= minutes.
+def flights_near(links: DataFrame, minutes: int) -> DataFrame:
+    """When each strip link makes its flight count: from ``minutes`` before to ``minutes`` after its arrival or departure.
 
-    ``probes`` and ``events`` share the ``resource`` column; the result holds
-    the probe columns and the event columns (names must not clash apart from
-    the resource).  Both ends of the band are included.
+    ``links`` has airstrip_id and the flight's two scheduled times, one row per strip and
+    flight.  Returns spans (airstrip_id, start, end, weight).  Where both times are
+    near, a third span takes back the second count.
     """
-    width = minutes * 60
-    p = probes.withColumn("_b", F.explode(F.array(
-        *[bucket_of(probe_time, width) + F.lit(d) for d in (-1, 0, 1)])))
-    e = events.withColumn("_b", bucket_of(event_time, width))
     band = F.expr(f"INTERVAL {minutes} MINUTES")
-    joined = p.join(e, [resource, "_b"])
-    return joined.filter(
-        (F.col(event_time) >= F.col(probe_time) - band)
-        & (F.col(event_time) <= F.col(probe_time) + band)).drop("_b")
+    arrival, departure = F.col("scheduled_arrival_time"), F.col("scheduled_departure_time")
+    span = lambda first, last, weight: F.struct((last - band).alias("start"), (first + band).alias("end"), F.lit(weight).alias("weight"))
+    both = F.when(arrival.isNotNull() & departure.isNotNull(), span(F.least(arrival, departure), F.greatest(arrival, departure), -1))
+    spans = F.explode(F.array(span(arrival, arrival, 1), span(departure, departure, 1), both))
+    return links.select("airstrip_id", spans.alias("s")).select("airstrip_id", "s.*").filter(F.col("start") <= F.col("end"))
 
 
-def strip_schedule_events(flight: DataFrame, flight_airstrip: DataFrame) -> DataFrame:
-    """Each strip link of a known flight as two timed events: its scheduled arrival and departure.
+def count_spans(probes: DataFrame, spans: DataFrame, resource: str, time: str, out: str) -> DataFrame:
+    """Add to each probe the weight of its resource's spans that hold its time, both ends included.
 
-    Columns: airstrip_id, ev_flight_id, ev_time.  Repeated links and flights count once.
+    A span adds its weight at its start and takes it away after its end, so the
+    answer is a running sum at the probe's time, and no probe meets a span.  The
+    sums run per resource and day, with what earlier days leave added on, so a busy
+    resource takes a task for each of its days.
     """
-    links = flight_airstrip.select("airstrip_id", "flight_id").distinct()
-    f = flight.select("flight_id", "scheduled_arrival_time", "scheduled_departure_time") \
-        .dropDuplicates(["flight_id"])
-    ev = links.join(f, "flight_id")
-    return ev.select(
-        "airstrip_id", F.col("flight_id").alias("ev_flight_id"),
-        F.explode(F.array("scheduled_arrival_time", "scheduled_departure_time")).alias("ev_time"))
+    change = lambda at, turn, step: F.struct(F.col(at).alias("at"), F.lit(turn).alias("turn"), step.alias("step"))
+    changes = F.explode(F.array(change("start", 0, F.col("weight")), change("end", 2, -F.col("weight"))))
+    rows = spans.select(resource, changes.alias("c")).select(resource, "c.*").unionByName(
+        probes.select(resource, F.col(time).alias("at"), F.lit(1).alias("turn"), F.lit(0).alias("step"),
+                      F.struct(*probes.columns).alias("probe")), allowMissingColumns=True)
+    rows = rows.withColumn("day", F.to_date("at"))
+    earlier = Window.partitionBy(resource).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(resource, "day").agg(F.sum("step").alias("total")).select(
+        resource, "day", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+    until = Window.partitionBy(resource, "day").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = rows.withColumn("here", F.sum("step").over(until)).filter(F.col("probe").isNotNull())
+    joined = summed.join(days.withColumnRenamed(resource, "_resource").withColumnRenamed("day", "_day"),
+                         (F.col(resource) == F.col("_resource")) & F.col("day").eqNullSafe(F.col("_day")))
+    return joined.select("probe.*", (F.col("here") + F.col("before")).cast("long").alias(out))
+
+
+def strip_schedule(flight: DataFrame, flight_airstrip: DataFrame) -> DataFrame:
+    """Every strip link of a known flight with the flight's scheduled times; repeated links and flights count once."""
+    times = flight.select("flight_id", "scheduled_arrival_time", "scheduled_departure_time").dropDuplicates(["flight_id"])
+    return flight_airstrip.select("airstrip_id", "flight_id").distinct().join(times, "flight_id")

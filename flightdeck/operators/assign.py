@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.functions.bands import band_matches, strip_schedule_events
+from flightdeck.functions.bands import count_spans, flights_near, strip_schedule
 from flightdeck.functions.folds import fold_controllers, fold_strips
 from flightdeck.operators.flights import active_flight, distinct_flights, strip_links
 from flightdeck.schema import STRIP_WINDOW_MINUTES
@@ -164,13 +164,8 @@ def airstrip_congestion(requests: DataFrame, flight: DataFrame, airstrip: DataFr
     probes = (req.join(f, "flight_id")
               .join(airstrip.select("airstrip_id", "airport_id"), "airport_id")
               .select("seq", "flight_id", "airstrip_id", "probe_time"))
-    events = strip_schedule_events(flight, flight_airstrip)
-    m = band_matches(probes, events, "airstrip_id", "probe_time", "ev_time", minutes)
-    counts = (m.select("seq", "airstrip_id", "ev_flight_id").distinct()
-              .groupBy("seq", "airstrip_id").agg(F.count(F.lit(1)).alias("_n")))
-    return (probes.join(counts, ["seq", "airstrip_id"], "left")
-            .select("seq", "flight_id", "airstrip_id",
-                    F.coalesce("_n", F.lit(0)).cast("long").alias("scheduled_flights")))
+    near = flights_near(strip_schedule(flight, flight_airstrip), minutes)
+    return count_spans(probes, near, "airstrip_id", "probe_time", "scheduled_flights").drop("probe_time")
 
 
 def _strip_result(j: DataFrame, winner: str) -> DataFrame:
@@ -219,7 +214,7 @@ def assign_landing_airstrips_sequential(requests: DataFrame, flight: DataFrame,
     Loads and checks depend only on the requested airport's strips, so the
     fold runs per airport, on chunks of ``chunk`` requests in call order:
     round ``i`` folds chunk ``i`` of every airport, with the strips assigned
-    in earlier rounds band-joined into its loads and passed in as existing
+    in earlier rounds counted into its loads and passed in as existing
     links.  The one fact that crosses airports is that a flight assigned
     anywhere is already assigned for later requests; the rounds are repeated
     with the other airports' assignments until no outcome changes, which
@@ -259,16 +254,9 @@ def assign_landing_airstrips_sequential(requests: DataFrame, flight: DataFrame,
             part = req.filter(F.col("_chunk") == i)
             loads = base.join(part.select("seq", "airport_id"), "seq")
             if prior is not None:
-                probes = loads.select("seq", "airstrip_id", F.col("flight_id").alias("_req_flight"))
-                probes = probes.join(part.select("seq", F.col("scheduled_arrival_time").alias("probe_time")), "seq")
-                events = prior.select("airstrip_id", F.col("flight_id").alias("ev_flight_id"),
-                                      F.explode(F.array("scheduled_arrival_time", "scheduled_departure_time"))
-                                      .alias("ev_time"))
-                inc = (band_matches(probes, events, "airstrip_id", "probe_time", "ev_time", minutes)
-                       .select("seq", "airstrip_id", "ev_flight_id").distinct()
-                       .groupBy("seq", "airstrip_id").agg(F.count(F.lit(1)).alias("_inc")))
-                loads = loads.join(inc, ["seq", "airstrip_id"], "left").withColumn(
-                    "scheduled_flights", F.col("scheduled_flights") + F.coalesce("_inc", F.lit(0)))
+                probes = loads.join(part.select("seq", F.col("scheduled_arrival_time").alias("probe_time")), "seq")
+                loads = count_spans(probes, flights_near(prior, minutes), "airstrip_id", "probe_time", "_made").withColumn(
+                    "scheduled_flights", F.col("scheduled_flights") + F.col("_made"))
             rows = (frame(part, kind=F.lit("r"), found=F.coalesce("found", F.lit(False)))
                     .unionByName(frame(strips.join(part.select("airport_id").distinct(), "airport_id", "left_semi"),
                                        kind=F.lit("s")))

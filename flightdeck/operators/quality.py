@@ -29,9 +29,8 @@ def fails(predicate: Column) -> Column:
 
 def row_rules(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
     """Violations of several row rules of one table, from one scan (repeated rows repeat)."""
-    names = F.array(*[F.when(fails(pred), F.lit(name)) for name, pred in rules.items()])
-    v = (df.select(row_key(table, df).alias("row_key"), F.explode(names).alias("rule"))
-         .filter(F.col("rule").isNotNull()))
+    names = F.array_compact(F.array(*[F.when(fails(pred), F.lit(name)) for name, pred in rules.items()]))
+    v = df.select(row_key(table, df).alias("row_key"), F.explode(names).alias("rule"))
     return v.select(F.lit(table).alias("table_name"), "rule", "row_key")
 
 

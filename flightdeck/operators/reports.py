@@ -8,10 +8,12 @@ cut are decided by id.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.functions.bands import band_matches, strip_schedule_events
+from flightdeck.functions.bands import count_spans, flights_near, strip_schedule
 from flightdeck.functions.geo import haversine_km
 from flightdeck.functions.ordered import runs
 from flightdeck.functions.positions import latest_report, settle_reports
@@ -131,9 +133,17 @@ def flight_before(candidates: DataFrame, flight: DataFrame, at: str) -> DataFram
 
 
 def long_maintenance_waits(positions: DataFrame, flight: DataFrame,
-                           hours: int = LONG_WAIT_HOURS) -> DataFrame:
-    """Aircraft whose current episode waits for a mechanic for more than ``hours``."""
+                           hours: int = LONG_WAIT_HOURS, as_of: dt.datetime | None = None) -> DataFrame:
+    """Aircraft whose current episode waits for a mechanic for more than ``hours``.
+
+    With ``as_of``, the answer is that of the given moment: later reports do not
+    count, and a wait lasts until then.  Without it, a wait lasts until its last report.
+    """
+    if as_of is not None:
+        positions = positions.filter(F.col("time") <= F.lit(as_of.isoformat(" ")).cast("timestamp_ntz"))
     cur = current_episodes(positions)
+    if as_of is not None:
+        cur = cur.withColumn("last_seen_at", F.lit(as_of.isoformat(" ")).cast("timestamp_ntz"))
     waiting = cur.filter(
         (F.col("status") == "waiting_to_be_checked_by_a_mechanic")
         & (F.col("last_seen_at") > F.col("started_at") + F.expr(f"INTERVAL {hours} HOURS")))
@@ -157,7 +167,8 @@ def top_ticket_sales(flight: DataFrame, flight_ticket: DataFrame, flight_airstri
                      n: int = 10) -> DataFrame:
     """The n flights with the most sold tickets among those departing in the month before the anchor."""
     counted = flights_departing_within(flight, positions, "1 MONTH")
-    sold = (flight_ticket.filter(F.col("passenger_id").isNotNull())
+    # Only these flights' tickets are counted, not all that were ever sold.
+    sold = (flight_ticket.filter(F.col("passenger_id").isNotNull()).join(counted.select("flight_id"), "flight_id", "left_semi")
             .groupBy("flight_id").agg(F.count(F.lit(1)).alias("sales_num")))
     ranked = (counted.join(sold, "flight_id", "left")
               .select("flight_id", F.coalesce("sales_num", F.lit(0)).cast("long").alias("sales_num"))
@@ -245,11 +256,7 @@ def landing_window_load(flight: DataFrame, flight_airstrip: DataFrame,
     land = strip_links(flight_airstrip, "landing")
     probes = f.join(land, "flight_id").select(
         "flight_id", "airstrip_id", F.col("scheduled_arrival_time").alias("probe_time"))
-    events = strip_schedule_events(flight, flight_airstrip)
-    m = band_matches(probes, events, "airstrip_id", "probe_time", "ev_time", minutes)
-    others = (m.filter(F.col("ev_flight_id") != F.col("flight_id"))
-              .select("flight_id", "ev_flight_id").distinct()
-              .groupBy("flight_id").agg(F.count(F.lit(1)).alias("other_flights")))
-    return (probes.join(others, "flight_id", "left")
-            .select("flight_id", "airstrip_id",
-                    F.coalesce("other_flights", F.lit(0)).cast("long").alias("other_flights")))
+    near = flights_near(strip_schedule(flight, flight_airstrip), minutes)
+    # The flight itself is on the strip too.
+    return count_spans(probes, near, "airstrip_id", "probe_time", "flights").select(
+        "flight_id", "airstrip_id", (F.col("flights") - F.col("probe_time").isNotNull().cast("long")).alias("other_flights"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flightdeck.operators import flights as fl
@@ -27,9 +29,9 @@ def least_used_airstrips(spark: SparkSession, root: str) -> DataFrame:
     return rp.least_used_airstrips(t.flight_airstrip, t.airstrip, t.flight, t.airliner_position)
 
 
-def long_maintenance_waits(spark: SparkSession, root: str) -> DataFrame:
+def long_maintenance_waits(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return rp.long_maintenance_waits(t.airliner_position, t.flight)
+    return rp.long_maintenance_waits(t.airliner_position, t.flight, as_of=as_of)
 
 
 def top_ticket_sales(spark: SparkSession, root: str) -> DataFrame:

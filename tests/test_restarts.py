@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import frame, minutes, report, tables
-from flightdeck.functions.bands import band_matches
+from flightdeck.functions.bands import count_spans
 from flightdeck.functions.folds import fold_strips
 from flightdeck.operators.rules import reports_inside_airspace
 from flightdeck.plans import assign
@@ -99,14 +99,15 @@ def test_strip_fold_takes_many_requests_at_one_airport():
     assert got["airstrip_id"].value_counts().max() < n / 3
 
 
-def test_band_ignores_the_time_zone_of_the_session(spark):
-    # 10 minutes apart by the wall clock, across the hour that New York repeats in autumn.
-    times = dt.datetime(2020, 11, 1, 1, 55), dt.datetime(2020, 11, 1, 2, 5)
-    probe, event = (spark.createDataFrame([(1, t)], f"strip int, {c} timestamp_ntz") for c, t in zip(("p", "e"), times))
+def test_counts_ignore_the_time_zone_of_the_session(spark):
+    # By the wall clock, across the hour that New York repeats in autumn.
+    one, two = dt.datetime(2020, 11, 1, 1, 55), dt.datetime(2020, 11, 1, 2, 5)
+    probe = spark.createDataFrame([(1, two)], "strip int, p timestamp_ntz")
+    span = spark.createDataFrame([(1, one, two, 1), (1, one, one, 1)], "strip int, start timestamp_ntz, end timestamp_ntz, weight int")
     zone = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        assert band_matches(probe, event, "strip", "p", "e", 30).count() == 1
+        assert [r["n"] for r in count_spans(probe, span, "strip", "p", "n").collect()] == [1]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
 
