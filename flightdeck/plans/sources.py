@@ -18,6 +18,15 @@ def csv_scan(spark: SparkSession, path: str, table: str) -> DataFrame:
     return csvsrc.csv_scan(spark, path, table)
 
 
+def passenger_list_import(spark: SparkSession, csv_path: str, out: str | None = None) -> DataFrame:
+    """Type a passenger list exchanged as CSV, free remarks included, and store it as a table."""
+    fields = csvsrc.read_text_fields(spark, csv_path)
+    ids = ("ticket_number", "flight_id", "passenger_id")
+    text = ("lastname", "firstname", "patronymic", "passport_number", "citizenship")
+    typed = fields.select("remark", *(F.col(c).cast("long").alias(c) for c in ids), *text)
+    return spark.read.parquet(snap.write_table(typed, out or work_dir(spark, "passenger_list")))
+
+
 def seed_csv_ingest(spark: SparkSession, csv_path: str, out: str | None = None) -> DataFrame:
     """Type an airport CSV export, keep rows that pass the airport rules, quarantine the rest."""
     out = out or work_dir(spark, "seed_csv_ingest")

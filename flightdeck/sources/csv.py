@@ -1,17 +1,22 @@
 """Headed CSV exports, typed to the declared schema.
 
 Exports write a bare ``NULL`` for null while a quoted ``"NULL"`` is text.
-Spark's CSV reader maps both to null, so each line first gets its bare NULL
+Spark's CSV reader maps both to null, so each record first gets its bare NULL
 tokens replaced by a control character (quoted fields are matched first and
 kept as they are), and Spark's own CSV parser then reads the fields with that
 character as the null marker.  Columns are matched by header name.
+
+Quoted text may hold line breaks.  Where a record ends depends on all quotes
+before, yet a large file is still read in many splits: every split counts its
+quotes, the counts are carried on from split to split, and only lines that belong
+together are gathered.
 """
 
 from __future__ import annotations
 
 import csv as _pycsv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,18 +32,52 @@ def _header_names(line: str) -> list[str]:
     return next(_pycsv.reader([line]))
 
 
+def records(lines: DataFrame) -> DataFrame:
+    """The CSV records, as the column value, of a file's lines as Spark reads them with the line separator LF.
+
+    A line break inside quotes belongs to its record and stays as it was; the one
+    that ends a record goes.  A quote that is never closed takes the rest of its file.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    rows = lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+                        F.monotonically_increasing_id().alias("line"), (quotes % 2).alias("odd"))
+    ended = F.regexp_replace("value", "\r$", "")
+    if rows.filter("odd = 1").isEmpty():
+        return lines.select(ended.alias("value"))
+    split = Window.partitionBy("file", "split").orderBy("line")
+    before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("seen", F.sum("odd").over(split) - F.col("odd"))
+    # One row per split: the quotes before it, and the line that began the record it starts in.
+    splits = rows.groupBy("file", "split").agg(
+        F.sum("odd").alias("odds"), *(F.max(F.when(F.col("seen") % 2 == parity, F.col("line"))).alias(f"last_{parity}") for parity in (0, 1)))
+    splits = splits.withColumn("carried", F.coalesce(F.sum("odds").over(before), F.lit(0)))
+    began = F.when(F.col("carried") % 2 == 0, F.col("last_0")).otherwise(F.col("last_1"))
+    splits = splits.withColumn("began", began).withColumn("open_record", F.last("began", ignorenulls=True).over(before))
+    rows = rows.join(splits.select("file", "split", "carried", "open_record"), ["file", "split"])
+    first = (F.col("carried") + F.col("seen")) % 2 == 0
+    rows = rows.withColumn("first", first)
+    alone = rows.filter("first AND odd = 0").select(ended.alias("value"))
+    parts = rows.withColumn("record", F.coalesce(F.last(F.when(F.col("first"), F.col("line")), ignorenulls=True).over(split), "open_record"))
+    whole = parts.filter("NOT (first AND odd = 0)").groupBy("file", "record").agg(
+        F.sort_array(F.collect_list(F.struct("split", "line", "value"))).alias("lines"))
+    return alone.unionByName(whole.select(F.array_join("lines.value", "\n").alias("value")).select(ended.alias("value")))
+
+
 def read_text_fields(spark: SparkSession, path: str) -> DataFrame:
-    """All fields of a headed CSV as strings, named by the header; bare NULL is null."""
-    lines = spark.read.text(path)
-    header = lines.first()["value"].lstrip("\ufeff")
+    """All fields of a headed CSV as strings, named by the header; bare NULL is null.
+
+    The header is the first line of every file.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    header = lines.first()["value"].removesuffix("\r").lstrip("\ufeff")
     names = _header_names(header)
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
-    body = lines.filter(F.col("value") != F.lit(header)).filter(F.length("value") > 0)
+    body = records(lines).filter(F.ltrim("value", F.lit("\ufeff")) != F.lit(header)).filter(F.length("value") > 0)
     marked = F.regexp_replace(F.col("value"), _BARE_NULL, "$1" + NULL_MARK)
     # a quoted field keeps itself and gains no marker: strip the marker after quotes
     marked = F.regexp_replace(marked, '(")' + NULL_MARK, "$1")
     parsed = body.select(F.from_csv(marked, schema.simpleString(),
-                                    {"nullValue": NULL_MARK, "quote": '"', "escape": '"'}).alias("r"))
+                                    {"nullValue": NULL_MARK, "quote": '"', "escape": '"', "multiLine": "true"}).alias("r"))
     return parsed.select(*[F.col(f"r._c{i}").alias(n) for i, n in enumerate(names)])
 
 

@@ -145,3 +145,25 @@ def test_feed_ingest_rerun_leaves_the_same_store(spark, data_dir):
     assert first == second
     quarantined = spark.read.parquet(store + "_quarantine")
     assert quarantined.count() == quarantined.dropDuplicates(["airliner_id", "time"]).count()
+
+
+def test_line_breaks_inside_quotes_in_files_of_many_splits(spark):
+    # Made-up lists whose remarks hold quotes, commas and every kind of line break.
+    folder, want = _scratch(), {}
+    for part in range(3):
+        with open(os.path.join(folder, f"list-{part}.csv"), "w", encoding="utf-8", newline="") as out:
+            out.write("remark,ticket_number,lastname\r\n")
+            for i in range(400):
+                remark = ["plain", 'says "hi",\nand\r\nNULL', "\n" * 9, "", None, '"', "NULL", "a\rb", "x\r\n" * 60, " é "][(i * 7 + part) % 10]
+                number = part * 1000 + i
+                want[str(number)] = (remark, "L,\n1" if i % 3 else None)
+                quoted = ["NULL" if v is None else '"' + v.replace('"', '""') + '"' for v in want[str(number)]]
+                out.write(f"{quoted[0]},{number},{quoted[1]}\r\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for splits in (size, "999"):
+        try:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", splits)
+            got = csvsrc.read_text_fields(spark, folder).collect()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        assert len(got) == len(want) and {r.ticket_number: (r.remark, r.lastname) for r in got} == want
