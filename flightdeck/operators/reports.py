@@ -232,10 +232,14 @@ def flight_timeline(flight: DataFrame, flight_airstrip: DataFrame, airstrip: Dat
             .distinct())
 
 
-def position_history(positions: DataFrame, airliner_ids: DataFrame) -> DataFrame:
-    """Every report of the chosen aircraft as stored, newest first."""
-    return (positions.join(airliner_ids.select("airliner_id").distinct(), "airliner_id", "left_semi")
-            .orderBy(F.desc("time"), F.desc("received_at")))
+def position_history(positions: DataFrame, airliner_ids: DataFrame | Column) -> DataFrame:
+    """Every report of the chosen aircraft as stored, newest first.
+
+    The aircraft are given as rows of airliner_id, or as a condition, which the scan applies.
+    """
+    chosen = (positions.filter(airliner_ids) if isinstance(airliner_ids, Column)
+              else positions.join(airliner_ids.select("airliner_id").distinct(), "airliner_id", "left_semi"))
+    return (chosen.orderBy(F.desc("time"), F.desc("received_at")))
 
 
 def flight_manifest(flight_ticket: DataFrame, passenger: DataFrame) -> DataFrame:

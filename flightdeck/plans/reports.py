@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from flightdeck.operators import flights as fl
 from flightdeck.operators import operations as op
@@ -98,7 +98,7 @@ def flight_timeline(spark: SparkSession, root: str, flight_ids: DataFrame) -> Da
                               flight_ids)
 
 
-def position_history(spark: SparkSession, root: str, airliner_ids: DataFrame) -> DataFrame:
+def position_history(spark: SparkSession, root: str, airliner_ids: DataFrame | Column) -> DataFrame:
     return rp.position_history(Tables(spark, root).airliner_position, airliner_ids)
 
 
