@@ -1,53 +1,79 @@
-"""Ordered folds that run inside Python workers, one group at a time.
+"""Ordered folds that run inside Python workers over calls sorted by group and call order.
 
-These functions receive one group's rows as a pandas DataFrame from
-``applyInPandas`` and replay calls in order.  The module imports nothing
-from the rest of the package and is pickled by value, so executors need
-only pandas, not this library.
+The functions go to ``mapInArrow``: they read their rows as a stream, so a worker
+holds one batch and what the current group's calls leave behind, never a whole
+group.  The module imports nothing from the rest of the package and is pickled by
+value, so executors need only pyarrow, not this library.
 """
 
 from __future__ import annotations
 
 import bisect
-import heapq
+import datetime as dt
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+EPOCH, MICROSECOND = dt.datetime(1970, 1, 1), dt.timedelta(microseconds=1)
 
-def fold_controllers(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential controller assignment for one airport.
 
-    Rows of kind 'c' are controllers with their base load, kind 'p' existing
-    crew pairs on the requests' flights, kind 'r' requests in any order.
+class Turns:
+    """Whose turn it is when each turn goes to the least loaded controller, ties to the lowest id.
+
+    Between two load levels the same controllers take turns in the order of their ids,
+    so turn n follows from n alone.  Ask for turns in ascending order.
     """
-    ctl = pdf[pdf["kind"] == "c"]
-    pairs = set(zip(pdf.loc[pdf["kind"] == "p", "employee_id"], pdf.loc[pdf["kind"] == "p", "flight_id"]))
-    heap = [(int(l), int(e)) for e, l in zip(ctl["employee_id"], ctl["load"])]
-    heapq.heapify(heap)
-    req = pdf[pdf["kind"] == "r"].sort_values(["requested_at", "seq"])
-    out = []
-    for r in req.itertuples(index=False):
-        fid = None if pd.isna(r.flight_id) else int(r.flight_id)
-        if fid is None:
-            out.append((r.seq, None, None, "no_active_flight"))
-            continue
-        if not heap:
-            out.append((r.seq, fid, None, "no_controller"))
-            continue
-        load, emp = heap[0]
-        if (emp, fid) in pairs:
-            out.append((r.seq, fid, emp, "conflict"))
-            continue
-        pairs.add((emp, fid))
-        if not bool(r.departed):
-            heapq.heapreplace(heap, (load + 1, emp))
-        out.append((r.seq, fid, emp, "assigned"))
-    return pd.DataFrame(out, columns=["seq", "flight_id", "winner", "outcome"]).astype(
-        {"seq": "int64", "flight_id": "Int64", "winner": "Int64"})
+
+    def __init__(self, loads: list[tuple[int, int]]):
+        self.waiting = sorted(loads, reverse=True)  # (load, controller) of those not reached yet
+        self.ids: list[int] = []
+        self.first = self.room = 0  # the level's first turn and its number of turns
+        self.rise()
+
+    def rise(self) -> None:
+        self.first += self.room
+        level = self.waiting[-1][0]
+        while self.waiting and self.waiting[-1][0] == level:
+            bisect.insort(self.ids, self.waiting.pop()[1])
+        self.room = (self.waiting[-1][0] - level) * len(self.ids) if self.waiting else sys.maxsize
+
+    def at(self, turn: int) -> int:
+        while turn >= self.first + self.room:
+            self.rise()
+        return self.ids[(turn - self.first) % len(self.ids)]
+
+
+def settle_conflicts(batches):
+    """Judge the calls that may meet a controller who is already on the flight.
+
+    Each airport's controllers (rows with a load) come first, then its calls in order.
+    ``before`` counts the turns taken by the calls left out here, which cannot conflict.
+    """
+    airport = turns = None
+    for batch in batches:
+        out = []
+        for row in batch.to_pylist():
+            if row["airport_id"] != airport:
+                airport, turns, loads, taken, crews = row["airport_id"], None, [], 0, {}
+            if row["load"] is not None:
+                loads.append((row["load"], row["employee_id"]))
+                continue
+            turns = turns or Turns(loads)
+            winner = turns.at(row["before"] + taken)
+            crew = crews.pop(row["flight_id"], None) or set(row["crew"] or ())
+            conflict = winner in crew
+            if not conflict:
+                crew.add(winner)
+                taken += not row["departed"]
+            if row["again"]:  # a later call asks for the same flight
+                crews[row["flight_id"]] = crew
+            out.append((row["seq"], winner, conflict))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([o[i] for o in out], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.bool_()))],
+            names=["seq", "winner", "conflict"])
 
 
 class StripTimes:
@@ -59,14 +85,18 @@ class StripTimes:
         self.departures: list[int] = []
         self.short: list[tuple[int, int]] = []  # (arrival, departure) close enough to share a band
 
-    def add(self, arrival: int, departure: int) -> None:
-        bisect.insort(self.arrivals, arrival)
-        bisect.insort(self.departures, departure)
-        if abs(arrival - departure) <= 2 * self.band:
+    def add(self, arrival: int | None, departure: int | None) -> None:
+        if arrival is not None:
+            bisect.insort(self.arrivals, arrival)
+        if departure is not None:
+            bisect.insort(self.departures, departure)
+        if None not in (arrival, departure) and abs(arrival - departure) <= 2 * self.band:
             bisect.insort(self.short, (arrival, departure))
 
-    def near(self, time: int) -> int:
+    def near(self, time: int | None) -> int:
         """Flights that arrive or depart within the band around ``time``, both ends included."""
+        if time is None:
+            return 0
         low, high = time - self.band, time + self.band
         count = sum(bisect.bisect_right(times, high) - bisect.bisect_left(times, low)
                     for times in (self.arrivals, self.departures))
@@ -74,58 +104,44 @@ class StripTimes:
         return count - sum(low <= departure <= high for _, departure in self.short[first:last])
 
 
-def fold_strips(minutes: int):
-    band = pd.Timedelta(minutes=minutes).value
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Sequential strip assignment for one airport.
-
-        Kind 'r': requests; 's': the airport's strips; 'l': base load of
-        (request, strip); 'k': existing links of requested flights to this
-        airport's strips; 'x': assignments made at other airports (order
-        key and strip), which make later requests for that flight
-        already assigned.
-        """
-        strips = sorted(int(s) for s in pdf.loc[pdf["kind"] == "s", "airstrip_id"])
-        base = {(int(a), int(b)): int(c) for a, b, c in pdf.loc[pdf["kind"] == "l", ["seq", "airstrip_id", "load"]]
-                .itertuples(index=False)}
-        links = set(zip(pdf.loc[pdf["kind"] == "k", "flight_id"].astype("int64"),
-                        pdf.loc[pdf["kind"] == "k", "airstrip_id"].astype("int64")))
-        ext = {}
-        for fid, ts, sq, sid in pdf.loc[pdf["kind"] == "x", ["flight_id", "requested_at", "seq", "airstrip_id"]] \
-                .itertuples(index=False):
-            ext.setdefault(int(fid), []).append(((ts, int(sq)), int(sid)))
-        req = pdf[pdf["kind"] == "r"].sort_values(["requested_at", "seq"])
-        assigned = {s: StripTimes(band) for s in strips}  # made in this batch at this airport
-        landing = {}   # flight -> strips linked as landing in this batch
-        out = []
-        for r in req.itertuples(index=False):
-            fid = int(r.flight_id) if not pd.isna(r.flight_id) else None
-            key = (r.requested_at, int(r.seq))
-            lows = []
-            if not pd.isna(r.existing_strip):
-                lows.append(int(r.existing_strip))
-            lows += landing.get(fid, [])
-            lows += [sid for k, sid in ext.get(fid, []) if k < key]
-            if lows:
-                out.append((r.seq, fid, min(lows), "already_assigned"))
-                continue
-            if not bool(r.found):
-                out.append((r.seq, fid, None, "flight_not_found"))
-                continue
-            if not strips:
-                out.append((r.seq, fid, None, "no_airstrip"))
-                continue
-            arrival, departure = (pd.Timestamp(t).value for t in (r.scheduled_arrival_time, r.scheduled_departure_time))
-            s = min(strips, key=lambda s: (base.get((int(r.seq), s), 0) + assigned[s].near(arrival), s))
-            if (fid, s) in links:
-                out.append((r.seq, fid, s, "conflict"))
-                continue
-            links.add((fid, s))
-            landing.setdefault(fid, []).append(s)
-            assigned[s].add(arrival, departure)
-            out.append((r.seq, fid, s, "assigned"))
-        return pd.DataFrame(out, columns=["seq", "flight_id", "airstrip_id", "outcome"]).astype(
-            {"seq": "int64", "flight_id": "Int64", "airstrip_id": "Int64"})
+def place_flights(minutes: int):
+    """A fold that assigns landing strips, one group of an airport's calls after another.
+
+    A group also holds assignments made in other groups (rows with ``placed_on``), each at
+    its place in the call order: they add to the strips' loads and settle their flights.
+    """
+    band = minutes * 60_000_000
+
+    def micros(time):
+        return None if time is None else (time - EPOCH) // MICROSECOND
+
+    def fold(batches):
+        group = None
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist():
+                if (row["airport_id"], row["block"]) != group:
+                    group, times, landing = (row["airport_id"], row["block"]), {}, {}
+                flight, arrival = row["flight_id"], micros(row["scheduled_arrival_time"])
+                strip, outcome = row["placed_on"], None
+                if strip is None:
+                    strip = landing.get(flight) if row["existing_strip"] is None else row["existing_strip"]
+                    if strip is not None:
+                        outcome = "already_assigned"
+                    elif not row["found"]:
+                        outcome = "flight_not_found"
+                    elif not row["loads"]:
+                        outcome = "no_airstrip"
+                    else:
+                        strip = min((load["scheduled_flights"] + (times[s].near(arrival) if s in times else 0), s)
+                                    for load in row["loads"] for s in [load["airstrip_id"]])[1]
+                        outcome = "conflict" if strip in (row["linked"] or ()) else "assigned"
+                    out.append((row["seq"], strip, outcome))
+                if outcome in (None, "assigned"):
+                    landing.setdefault(flight, strip)
+                    times.setdefault(strip, StripTimes(band)).add(arrival, micros(row["scheduled_departure_time"]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([o[i] for o in out], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.string()))],
+                names=["seq", "airstrip_id", "outcome"])
 
     return fold

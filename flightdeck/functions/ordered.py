@@ -125,3 +125,19 @@ def carry_forward(df: DataFrame, key, order: str, value: str, bucket: Column,
     summary = summary.select(*keys, BUCKET, F.max("_last").over(wb).getField("v").alias("_carried"))
     out = data.join(summary, on=keys + [BUCKET], how="left")
     return out.select(*df.columns, F.coalesce("_local", "_carried").alias(out_col))
+
+
+def with_sum_before(df: DataFrame, key, order: Sequence[str], value: Column, bucket: Column, out_col: str) -> DataFrame:
+    """Add the sum of ``value`` over all earlier rows by ``order`` within ``key``, 0 for the first.
+
+    ``bucket`` must grow with ``order``.  Rows need a key.
+    """
+    keys = _keys(key)
+    data = df.withColumn(BUCKET, bucket).withColumn("_value", value)
+    earlier = (Window.unboundedPreceding, -1)
+    inside = F.sum("_value").over(Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(*earlier))
+    totals = data.groupBy(*keys, BUCKET).agg(F.sum("_value").alias("_total"))
+    carried = F.sum("_total").over(Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(*earlier))
+    totals = totals.select(*keys, BUCKET, carried.alias("_carried"))
+    out = data.withColumn("_inside", inside).join(totals, on=keys + [BUCKET], how="left")
+    return out.select(*df.columns, (F.coalesce("_inside", F.lit(0)) + F.coalesce("_carried", F.lit(0))).alias(out_col))

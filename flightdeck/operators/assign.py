@@ -6,19 +6,22 @@ request with the chosen id, an outcome code and a message.
 * Independent assignment judges every request against the same snapshot and
   is pure Spark: joins, a grouped arg-min and column logic.
 * Sequential assignment lets each assignment count towards later requests,
-  as consecutive calls would.  Spark computes everything that does not
-  depend on call order (open flights, base loads, the band join of strip
-  schedules); only the ordered fold over each airport's requests runs in
-  Python, one airport per group, on the request rows alone.
+  as consecutive calls would.  Controllers follow from a running count of
+  the turns taken, strips from folds over short stretches of arrival time,
+  so that a busy airport spreads over many tasks.  Their rows are dealt by a
+  hash column, because a plain repartition of a union may be left out where
+  both sides were joined on the same keys, although adaptive execution then
+  places their partitions one after another.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightdeck.functions.bands import count_spans, flights_near, strip_schedule
-from flightdeck.functions.folds import fold_controllers, fold_strips
+from flightdeck.functions.bands import bucket_of, count_spans, flights_near, strip_schedule
+from flightdeck.functions.folds import place_flights, settle_conflicts
+from flightdeck.functions.ordered import with_sum_before
 from flightdeck.operators.flights import active_flight, distinct_flights, strip_links
 from flightdeck.schema import STRIP_WINDOW_MINUTES
 
@@ -77,70 +80,66 @@ def _controller_result(j: DataFrame, winner: str) -> DataFrame:
                     "outcome", msg.alias("message"))
 
 
-CALL_CHUNK = 200_000  # requests of one airport folded in one group; any number gives the same result
-
-
 def assign_controllers_sequential(requests: DataFrame, flight: DataFrame, employee: DataFrame,
-                                  flight_employee: DataFrame, chunk: int = CALL_CHUNK) -> DataFrame:
+                                  flight_employee: DataFrame) -> DataFrame:
     """Controller requests in call order, each assignment adding load for the next.
 
-    Airports are independent (controllers serve one airport).  Each
-    airport's requests are numbered in call order by a sorted Spark window
-    and cut into chunks of ``chunk`` requests; round ``i`` folds chunk ``i``
-    of every airport at once, starting from the loads and crew pairs left by
-    the rounds before.  A group therefore never holds more than one chunk of
-    requests, and an airport with fewer requests takes a single round.
+    Every assignment to a flight that has not departed takes a turn, and the
+    n-th turn at an airport goes to the controller with the n-th lowest load
+    level.  So a request's controller follows from the number of turns taken
+    before it: a running count and a join.  Only requests that may meet a
+    controller already on the flight, because it has some or is asked for
+    again, are judged one after another.
     """
-    from pyspark.sql import Window
-
-    req = _controller_requests(requests, flight)
-    departed = distinct_flights(flight).select(
-        "flight_id", F.col("actual_departure_time").isNotNull().alias("departed"))
-    req = req.join(departed, "flight_id", "left").withColumn("departed", F.coalesce("departed", F.lit(False)))
-    order = Window.partitionBy("airport_id").orderBy("requested_at", "seq")
-    req = req.withColumn("_chunk", F.floor((F.row_number().over(order) - 1) / F.lit(chunk)).cast("int"))
-    req = _materialize(req)
-    rounds = (req.agg(F.max("_chunk")).first()[0] or 0) + 1
-
-    load = controller_workload(employee, flight_employee, flight) \
-        .select("airport_id", "employee_id", F.col("current_flights").alias("load"))
-    pairs = (crew_pairs(flight_employee)
-             .join(load.select("employee_id", "airport_id"), "employee_id")
-             .join(req.select("airport_id", "flight_id").distinct(), ["airport_id", "flight_id"], "left_semi"))
-    cols = ["airport_id", "kind", "seq", "requested_at", "flight_id", "employee_id", "load", "departed"]
-    n = F.lit(None)
-    schema = "seq bigint, flight_id bigint, winner bigint, outcome string"
-    results = []
-    for i in range(rounds):
-        part = req.filter(F.col("_chunk") == i)
-        rows = (part.select("airport_id", F.lit("r").alias("kind"), "seq", "requested_at", "flight_id",
-                            n.cast("long").alias("employee_id"), n.cast("long").alias("load"), "departed")
-                .unionByName(load.select("airport_id", F.lit("c").alias("kind"), n.cast("long").alias("seq"),
-                                         n.cast("timestamp_ntz").alias("requested_at"),
-                                         n.cast("long").alias("flight_id"), "employee_id", "load",
-                                         F.lit(False).alias("departed")))
-                .unionByName(pairs.join(part.select("airport_id", "flight_id").distinct(),
-                                        ["airport_id", "flight_id"], "left_semi")
-                             .select("airport_id", F.lit("p").alias("kind"), n.cast("long").alias("seq"),
-                                     n.cast("timestamp_ntz").alias("requested_at"), "flight_id", "employee_id",
-                                     n.cast("long").alias("load"), F.lit(False).alias("departed")))
-                .select(*cols))
-        folded = rows.groupBy("airport_id").applyInPandas(fold_controllers, schema)
-        folded = folded.checkpoint(eager=True)
-        results.append(folded)
-        made = (folded.filter(F.col("outcome") == "assigned")
-                .join(part.select("seq", "airport_id", "departed"), "seq"))
-        extra = made.filter(~F.col("departed")).groupBy("winner").agg(F.count(F.lit(1)).alias("_inc"))
-        load = (load.join(extra.withColumnRenamed("winner", "employee_id"), "employee_id", "left")
-                .select("airport_id", "employee_id", (F.col("load") + F.coalesce("_inc", F.lit(0))).alias("load"))
-                .checkpoint(eager=True))
-        pairs = pairs.unionByName(
-            made.select(F.col("winner").alias("employee_id"), "flight_id", "airport_id")).checkpoint(eager=True)
-    folded = results[0]
-    for r in results[1:]:
-        folded = folded.unionByName(r)
-    info = req.select("seq", "airliner_id", "airport_id")
-    return _controller_result(folded.join(info, "seq"), "winner")
+    req = _controller_requests(requests, flight).distinct()
+    load = (controller_workload(employee, flight_employee, flight)
+            .select("airport_id", "employee_id", F.col("current_flights").alias("load")).checkpoint(eager=True))
+    departed = distinct_flights(flight).select("flight_id", F.col("actual_departure_time").isNotNull().alias("departed"))
+    flights = req.groupBy("airport_id", "flight_id").agg(F.count(F.lit(1)).alias("calls"), F.max(F.struct("requested_at", "seq")).alias("last"))
+    crews = (crew_pairs(flight_employee).join(load.select("employee_id", "airport_id"), "employee_id")
+             .groupBy("airport_id", "flight_id").agg(F.collect_set("employee_id").alias("crew")))
+    asked = flights.join(crews, ["airport_id", "flight_id"], "left").join(departed, "flight_id")
+    calls = (req.join(asked, ["airport_id", "flight_id"], "left")
+             .join(load.select("airport_id").distinct().withColumn("staffed", F.lit(True)), "airport_id", "left")
+             .checkpoint(eager=True))
+    served = calls.filter(F.col("staffed") & F.col("flight_id").isNotNull())
+    doubtful = (F.col("calls") > 1) | F.col("crew").isNotNull()
+    in_order = dict(key="airport_id", order=["requested_at", "seq"], bucket=F.date_trunc("hour", "requested_at"))
+
+    placed = with_sum_before(served, value=(~doubtful & ~F.col("departed")).cast("long"), out_col="before", **in_order)
+    judged = placed.filter(doubtful).select(
+        "airport_id", "requested_at", "seq", "flight_id", "before", "departed", "crew",
+        (F.struct("requested_at", "seq") != F.col("last")).alias("again"))
+    judged = (judged.unionByName(load.join(served.filter(doubtful).select("airport_id").distinct(), "airport_id", "left_semi"),
+                                 allowMissingColumns=True)
+              .repartition(F.xxhash64("airport_id")).sortWithinPartitions("airport_id", F.col("load").isNull(), "requested_at", "seq")
+              .mapInArrow(settle_conflicts, "seq long, winner long, conflict boolean").checkpoint(eager=True))
+
+    takes = ~F.coalesce("conflict", F.lit(False)) & ~F.col("departed")
+    turns = with_sum_before(served.join(judged, "seq", "left"), value=takes.cast("long"), out_col="turn", **in_order)
+    order = controller_turns(load, turns.groupBy("airport_id").agg(F.max("turn").alias("turn")))
+    winners = turns.join(order, ["airport_id", "turn"]).select("seq", F.coalesce("winner", "employee_id").alias("winner"), "conflict")
+    outcome = (F.when(F.col("flight_id").isNull(), "no_active_flight").when(F.col("staffed").isNull(), "no_controller")
+               .when(F.col("conflict"), "conflict").otherwise("assigned"))
+    return _controller_result(calls.join(winners, "seq", "left").withColumn("outcome", outcome), "winner")
+
+
+def controller_turns(load: DataFrame, last: DataFrame) -> DataFrame:
+    """Which controller has each turn of an airport, from 0 to its ``last`` turn: airport_id, turn, employee_id.
+
+    A controller has one turn at each level from its load upwards; turns are
+    numbered by level, then id.
+    """
+    levels = Window.partitionBy("airport_id").orderBy("load")
+    steps = (load.groupBy("airport_id", "load").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("staff", F.sum("n").over(levels))
+             .withColumn("room", (F.lead("load").over(levels) - F.col("load")) * F.col("staff"))
+             .withColumn("first", F.coalesce(F.sum("room").over(levels.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    top = (steps.join(last, "airport_id").filter(F.col("first") <= F.col("turn"))
+           .groupBy("airport_id").agg(F.max_by(F.col("load") + F.floor((F.col("turn") - F.col("first")) / F.col("staff")), "load").alias("top")))
+    each = (load.join(top, "airport_id").filter(F.col("load") <= F.col("top"))
+            .select("airport_id", "employee_id", F.explode(F.sequence("load", "top")).alias("level")))
+    return with_sum_before(each, "airport_id", ["employee_id"], F.lit(1), F.col("level"), "turn").drop("level")
 
 
 # ---------------------------------------------------------------- strips
@@ -206,105 +205,60 @@ def assign_landing_airstrip(requests: DataFrame, flight: DataFrame, airstrip: Da
     return _strip_result(j, "_id")
 
 
+BLOCK_MINUTES = 360  # an airport's calls are folded in blocks of this much arrival time; any number gives the same result
+
+
 def assign_landing_airstrips_sequential(requests: DataFrame, flight: DataFrame, airstrip: DataFrame,
-                                        flight_airstrip: DataFrame,
-                                        minutes: int = STRIP_WINDOW_MINUTES, chunk: int = CALL_CHUNK) -> DataFrame:
+                                        flight_airstrip: DataFrame, minutes: int = STRIP_WINDOW_MINUTES,
+                                        block_minutes: int = BLOCK_MINUTES) -> DataFrame:
     """Strip requests in call order; each assigned landing strip counts for later requests.
 
-    Loads and checks depend only on the requested airport's strips, so the
-    fold runs per airport, on chunks of ``chunk`` requests in call order:
-    round ``i`` folds chunk ``i`` of every airport, with the strips assigned
-    in earlier rounds counted into its loads and passed in as existing
-    links.  The one fact that crosses airports is that a flight assigned
-    anywhere is already assigned for later requests; the rounds are repeated
-    with the other airports' assignments until no outcome changes, which
-    settles requests in call order.
+    An assignment matters only to requests for the same flight and to those
+    whose arrival is near one of its times.  So an airport's requests are
+    split into blocks of arrival time that are folded side by side.  What a
+    block assigns near another block's times, or to a flight that another
+    airport is asked for too, is passed on, and the blocks that it reaches are
+    folded again, until nothing new is passed on.  Every pass settles at least
+    the earliest call that was still open, so the end result is that of
+    single calls.
     """
-    from pyspark.sql import Window
-
-    req = _strip_requests(requests, flight, flight_airstrip)
-    order = Window.partitionBy("airport_id").orderBy("requested_at", "seq")
-    req = req.withColumn("_chunk", F.floor((F.row_number().over(order) - 1) / F.lit(chunk)).cast("int"))
-    req = _materialize(req)
-    rounds = (req.agg(F.max("_chunk")).first()[0] or 0) + 1
-    base = airstrip_congestion(requests, flight, airstrip, flight_airstrip, minutes)
-    strips = airstrip.select("airport_id", "airstrip_id").distinct()
-    links = (flight_airstrip.select("flight_id", "airstrip_id").distinct()
-             .join(strips, "airstrip_id")
-             .join(req.select("airport_id", "flight_id").distinct(), ["airport_id", "flight_id"], "left_semi"))
-    cols = ["airport_id", "kind", "seq", "requested_at", "flight_id", "airstrip_id", "load",
-            "scheduled_arrival_time", "scheduled_departure_time", "existing_strip", "found"]
-    types = ["bigint", "string", "bigint", "timestamp_ntz", "bigint", "bigint", "bigint", "timestamp_ntz",
-             "timestamp_ntz", "bigint", "boolean"]
-    n = F.lit(None)
-
-    def frame(df, **have):
-        return df.select(*[(have[c] if c in have else (F.col(c) if c in df.columns else n)).cast(t).alias(c)
-                           for c, t in zip(cols, types)])
-
-    fold = fold_strips(minutes)
-    schema = "seq bigint, flight_id bigint, airstrip_id bigint, outcome string"
-    assigned_cols = ["airport_id", "seq", "requested_at", "flight_id", "airstrip_id",
-                     "scheduled_arrival_time", "scheduled_departure_time"]
-
-    def run_rounds(ext: DataFrame) -> DataFrame:
-        results = []
-        prior = None
-        for i in range(rounds):
-            part = req.filter(F.col("_chunk") == i)
-            loads = base.join(part.select("seq", "airport_id"), "seq")
-            if prior is not None:
-                probes = loads.join(part.select("seq", F.col("scheduled_arrival_time").alias("probe_time")), "seq")
-                loads = count_spans(probes, flights_near(prior, minutes), "airstrip_id", "probe_time", "_made").withColumn(
-                    "scheduled_flights", F.col("scheduled_flights") + F.col("_made"))
-            rows = (frame(part, kind=F.lit("r"), found=F.coalesce("found", F.lit(False)))
-                    .unionByName(frame(strips.join(part.select("airport_id").distinct(), "airport_id", "left_semi"),
-                                       kind=F.lit("s")))
-                    .unionByName(frame(loads, kind=F.lit("l"), load=F.col("scheduled_flights")))
-                    .unionByName(frame(links.join(part.select("airport_id", "flight_id").distinct(),
-                                                  ["airport_id", "flight_id"], "left_semi"), kind=F.lit("k")))
-                    .unionByName(ext))
-            if prior is not None:
-                earlier = prior.join(part.select("airport_id", "flight_id").distinct(),
-                                     ["airport_id", "flight_id"], "left_semi")
-                rows = rows.unionByName(frame(earlier, kind=F.lit("k"))).unionByName(frame(earlier, kind=F.lit("x")))
-            result = rows.groupBy("airport_id").applyInPandas(fold, schema)
-            result = _materialize(result)
-            results.append(result)
-            made = (result.filter(F.col("outcome") == "assigned").select("seq", "airstrip_id")
-                    .join(part.select("seq", "airport_id", "requested_at", "flight_id", "scheduled_arrival_time",
-                                      "scheduled_departure_time"), "seq")
-                    .select(*assigned_cols))
-            prior = made if prior is None else _materialize(prior.unionByName(made))
-        out = results[0]
-        for r in results[1:]:
-            out = out.unionByName(r)
-        return out
-
-    multi = (req.groupBy("flight_id").agg(F.countDistinct("airport_id").alias("_a"))
-             .filter(F.col("_a") > 1).select("flight_id"))
-    ext = frame(req.limit(0), kind=F.lit("x"))
+    groups, band = ["airport_id", "block"], F.expr(f"INTERVAL {minutes} MINUTES")
+    block = lambda time: F.coalesce(bucket_of(time, 60 * block_minutes), F.lit(-1))
+    loads = (airstrip_congestion(requests, flight, airstrip, flight_airstrip, minutes)
+             .groupBy("seq").agg(F.collect_set(F.struct("scheduled_flights", "airstrip_id")).alias("loads")))
+    linked = flight_airstrip.groupBy("flight_id").agg(F.collect_set("airstrip_id").alias("linked"))
+    calls = (_strip_requests(requests, flight, flight_airstrip).distinct()
+             .join(loads, "seq", "left").join(linked, "flight_id", "left")
+             .withColumn("block", block("scheduled_arrival_time")).checkpoint(eager=True))
+    asked = calls.select(*groups, "flight_id").distinct()
+    call = ["requested_at", "seq", "flight_id", "scheduled_arrival_time", "scheduled_departure_time"]
+
+    def fold(calls: DataFrame, passed: DataFrame) -> DataFrame:
+        rows = calls.withColumn("placed_on", F.lit(None).cast("long")).unionByName(passed, allowMissingColumns=True)
+        return (rows.repartition(F.xxhash64(*groups)).sortWithinPartitions(*groups, "requested_at", "seq")
+                .mapInArrow(place_flights(minutes), "seq long, airstrip_id long, outcome string"))
+
+    def pass_on(result: DataFrame) -> DataFrame:
+        """Assignments as rows of the other blocks that they matter to."""
+        made = (calls.join(result.filter(F.col("outcome") == "assigned").select("seq", F.col("airstrip_id").alias("placed_on")), "seq")
+                .select("airport_id", "block", *call, "placed_on"))
+        reached = F.array_union(*(F.coalesce(F.sequence(block(F.col(t) - band), block(F.col(t) + band)), F.array().cast("array<long>"))
+                                  for t in ("scheduled_arrival_time", "scheduled_departure_time")))
+        near = made.select("airport_id", F.explode(reached).alias("to"), "block", *call, "placed_on") \
+            .filter(F.col("to") != F.col("block")).drop("block").withColumnRenamed("to", "block")
+        elsewhere = made.withColumnRenamed("airport_id", "from").drop("block").join(asked, "flight_id") \
+            .filter(F.col("airport_id") != F.col("from")).drop("from")
+        return near.join(asked, groups, "left_semi").unionByName(elsewhere).checkpoint(eager=True)
+
+    passed = calls.limit(0).select(*groups, *call, F.lit(None).cast("long").alias("placed_on"))
+    result = fold(calls, passed).checkpoint(eager=True)
     while True:
-        result = _materialize(run_rounds(ext))
-        made = (result.filter(F.col("outcome") == "assigned").select("seq", "airstrip_id")
-                .join(req.select("seq", "flight_id", F.col("airport_id").alias("_from"), "requested_at"), "seq")
-                .join(multi, "flight_id", "left_semi"))
-        # each airport sees the assignments made at the other airports
-        others = (made.join(req.select("airport_id", "flight_id").distinct(), "flight_id")
-                  .filter(F.col("airport_id") != F.col("_from")).drop("_from"))
-        new_ext = _materialize(frame(others, kind=F.lit("x")))
-        if _same(ext, new_ext):
+        new = pass_on(result)
+        again = new.exceptAll(passed).unionByName(passed.exceptAll(new)).select(*groups).distinct().checkpoint(eager=True)
+        if again.isEmpty():
             break
-        ext = new_ext
-    info = req.select("seq", "airport_id")
-    j = result.join(info, "seq").withColumnRenamed("airstrip_id", "_id")
-    return _strip_result(j, "_id")
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage between fold rounds with a reliable checkpoint in the shared folder."""
-    return df.checkpoint(eager=True)
-
-
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+        passed = new
+        redone = calls.join(again, groups, "left_semi")
+        result = (result.join(redone.select("seq"), "seq", "left_anti")
+                  .unionByName(fold(redone, passed.join(again, groups, "left_semi"))).checkpoint(eager=True))
+    return _strip_result(calls.select("seq", "flight_id", "airport_id").join(result.withColumnRenamed("airstrip_id", "_id"), "seq"), "_id")

@@ -110,21 +110,20 @@ def _tables(spark, w):
     return Tables(spark, None, {k: frame(spark, k, v) for k, v in w.items()})
 
 
-@pytest.mark.parametrize("seed,chunk", [(s, c) for s in range(6) for c in (200_000, 1)])
-def test_controllers_in_call_order_equal_single_calls(spark, seed, chunk):
+@pytest.mark.parametrize("seed", range(12))
+def test_controllers_in_call_order_equal_single_calls(spark, seed):
     w = world(seed)
     t = _tables(spark, w)
     got = {r["seq"]: (r["flight_id"], r["employee_id"], r["outcome"]) for r in
-           asg.assign_controllers_sequential(t.assignment_request, t.flight, t.employee, t.flight_employee,
-                                             chunk=chunk).collect()}
+           asg.assign_controllers_sequential(t.assignment_request, t.flight, t.employee, t.flight_employee).collect()}
     assert got == one_by_one_controllers(w)
 
 
-@pytest.mark.parametrize("seed,chunk", [(s, c) for s in range(6) for c in (200_000, 2)])
-def test_strips_in_call_order_equal_single_calls(spark, seed, chunk):
+@pytest.mark.parametrize("seed,minutes", [(s, m) for s in range(6) for m in (360, 45)])
+def test_strips_in_call_order_equal_single_calls(spark, seed, minutes):
     w = world(seed)
     t = _tables(spark, w)
     got = {r["seq"]: (r["flight_id"], r["airstrip_id"], r["outcome"]) for r in
            asg.assign_landing_airstrips_sequential(t.assignment_request, t.flight, t.airstrip,
-                                                   t.flight_airstrip, chunk=chunk).collect()}
+                                                   t.flight_airstrip, block_minutes=minutes).collect()}
     assert got == one_by_one_strips(w)

@@ -9,13 +9,14 @@ import tempfile
 from unittest import mock
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from builders import frame, minutes, report, tables
 from flightdeck.functions.bands import count_spans
-from flightdeck.functions.folds import fold_strips
+from flightdeck.functions.folds import place_flights
 from flightdeck.operators.rules import reports_inside_airspace
 from flightdeck.plans import assign
 from flightdeck.sources import snapshots
@@ -86,14 +87,15 @@ def test_a_corrected_batch_is_another_batch(spark):
 
 
 def test_strip_fold_takes_many_requests_at_one_airport():
-    n, start = 20_000, pd.Timestamp("2020-08-01")
-    arrival = [start + pd.Timedelta(minutes=i * 2 % 40_000) for i in range(n)]
-    requests = pd.DataFrame({"kind": "r", "seq": range(n), "requested_at": start, "flight_id": range(n), "found": True,
-                             "scheduled_arrival_time": arrival, "scheduled_departure_time": [a - pd.Timedelta(hours=3) for a in arrival]})
-    strips = pd.DataFrame({"kind": "s", "airstrip_id": range(1, 5)})
-    both = pd.concat([requests, strips]).assign(load=None, existing_strip=None)
+    n, start = 20_000, dt.datetime(2020, 8, 1)
+    loads = [{"scheduled_flights": 0, "airstrip_id": s} for s in range(1, 5)]
+    calls = []
+    for i in range(n):
+        arrival = start + dt.timedelta(minutes=i * 2 % 40_000)
+        calls.append({"airport_id": 1, "block": 0, "seq": i, "flight_id": i, "found": True, "loads": loads, "linked": None, "existing_strip": None,
+                      "placed_on": None, "scheduled_arrival_time": arrival, "scheduled_departure_time": arrival - dt.timedelta(hours=3)})
     began = dt.datetime.now()
-    got = fold_strips(30)(both)
+    got = pd.concat(b.to_pandas() for b in place_flights(30)(pa.Table.from_pylist(calls).to_batches(1000)))
     assert (dt.datetime.now() - began).total_seconds() < 60
     assert len(got) == n and set(got["outcome"]) == {"assigned"}
     assert got["airstrip_id"].value_counts().max() < n / 3
