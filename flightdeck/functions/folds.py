@@ -145,3 +145,28 @@ def place_flights(minutes: int):
                 names=["seq", "airstrip_id", "outcome"])
 
     return fold
+
+
+def close_flights(batches):
+    """Find the landing that closes each flight.
+
+    Rows are the takeoffs and landings that a report would mean for a flight, if that were
+    its aircraft's open one: by aircraft, in the order of time, and of one report's
+    flights the last in line first.  A flight is open once all ``ahead`` of it are closed.
+    """
+    airliner = None
+    for batch in batches:
+        out = []
+        for row in batch.to_pylist():
+            if row["airliner_id"] != airliner:
+                airliner, departed, closed = row["airliner_id"], set(), set()
+            flight = row["flight_id"]
+            if flight in closed or not closed.issuperset(row["ahead"]):
+                continue
+            if row["event"] == "takeoff":
+                departed.add(flight)
+            elif flight in departed:
+                closed.add(flight)
+                out.append((flight, row["time"]))
+        yield pa.RecordBatch.from_arrays([pa.array([f for f, _ in out], pa.int64()), pa.array([t for _, t in out], pa.timestamp("us"))],
+                                         names=["flight_id", "closed_at"])
