@@ -15,6 +15,9 @@ from flightdeck.functions.geo import haversine_km
 from flightdeck.functions.ordered import carry_forward, with_previous
 from flightdeck.operators.flights import distinct_flights, flight_end_airports, flight_ends
 from flightdeck.operators.reports import anchor, status_episodes
+from flightdeck.schema import LONG_WAIT_HOURS
+
+WAITING, IN_CHECK = "waiting_to_be_checked_by_a_mechanic", "to_be_checked_by_a_mechanic"
 
 
 def airport_daily_operations(flight: DataFrame, flight_airstrip: DataFrame, airstrip: DataFrame,
@@ -97,6 +100,36 @@ def maintenance_turnaround(positions: DataFrame, flight: DataFrame) -> DataFrame
         "wait.check_started_at", "wait.outcome", "wait.outcome_at", F.col("last_flight_id").alias("flight_id"))
 
 
+def maintenance_backlog(reports: DataFrame, long_hours: int = LONG_WAIT_HOURS) -> DataFrame:
+    """The backlog at every midnight within the feed: aircraft waiting, waiting too long, in check and faulty.
+
+    An aircraft's state at a midnight is the run of one status that started last until
+    then.  Only the last run that starts on a day can be seen at a midnight, so an aircraft
+    is left with one row a day at most before its rows are put in order.
+    """
+    day = F.expr("INTERVAL 1 DAY")
+    midnight = lambda time: F.date_trunc("day", time).cast("timestamp_ntz")
+    last = F.max(F.struct("started_at", "status"))
+    seen = (status_episodes(reports)
+            .withColumn("as_of", midnight(F.col("started_at") + day - F.expr("INTERVAL 0.000001 SECOND")))
+            .groupBy("airliner_id", "as_of").agg(last.alias("run")))
+    span = reports.agg((midnight(F.min("time")) + day).alias("first"), midnight(F.max("time")).alias("last")) \
+        .filter(F.col("first") <= F.col("last"))
+    until = F.lead("as_of").over(Window.partitionBy("airliner_id").orderBy("as_of")) - day
+    states = (seen.select("as_of", "run.*", until.alias("until"))
+              .filter(F.col("status").isin(WAITING, IN_CHECK, "faulty"))
+              .withColumn("until", F.coalesce("until", span.select("last").scalar())).filter(F.col("as_of") <= F.col("until"))
+              .withColumn("as_of", F.explode(F.sequence("as_of", "until", day))))
+    waits = F.col("status") == WAITING
+    too_long = F.col("as_of") > F.col("started_at") + F.expr(f"INTERVAL {long_hours} HOURS")
+    backlog = states.groupBy("as_of").agg(
+        F.count_if(waits).alias("waiting"), F.count_if(waits & too_long).alias("long_waits"),
+        F.count_if(F.col("status") == IN_CHECK).alias("in_check"), F.count_if(F.col("status") == "faulty").alias("faulty"),
+        F.floor(F.max(F.when(waits, elapsed_seconds("started_at", "as_of")))).cast("long").alias("longest_wait_s"))
+    nights = span.select(F.explode(F.sequence("first", "last", day)).alias("as_of"))
+    return nights.join(backlog, "as_of", "left").fillna(0, ["waiting", "long_waits", "in_check", "faulty"])
+
+
 def _days(start: str, end: str) -> Column:
     """Every calendar day from start to end, for equi-joins of times with the spans that hold them."""
     return F.explode(F.sequence(F.to_date(start), F.to_date(end)))

@@ -117,6 +117,12 @@ def maintenance_turnaround(spark: SparkSession, root: str) -> DataFrame:
     return op.maintenance_turnaround(t.airliner_position, t.flight)
 
 
+def maintenance_backlog(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    accepted, _ = ingest.telemetry_feed_ingest(t.airliner_position, t.airliner)
+    return op.maintenance_backlog(accepted)
+
+
 def flight_tracks(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     accepted, _ = ingest.telemetry_feed_ingest(t.airliner_position, t.airliner)

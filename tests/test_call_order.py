@@ -127,3 +127,35 @@ def test_strips_in_call_order_equal_single_calls(spark, seed, minutes):
            asg.assign_landing_airstrips_sequential(t.assignment_request, t.flight, t.airstrip,
                                                    t.flight_airstrip, block_minutes=minutes).collect()}
     assert got == one_by_one_strips(w)
+
+
+def busy_world(seed: int):
+    """One airport with 150 flights in ten hours, most of them asked for, some twice."""
+    rnd = random.Random(seed)
+    flights = []
+    for f in range(1, 151):
+        arrives = T0 + dt.timedelta(minutes=rnd.randrange(0, 600))
+        departs = arrives - dt.timedelta(minutes=rnd.randrange(20, 300))
+        flights.append(dict(flight_id=f, airliner_id=f, scheduled_departure_time=departs, scheduled_arrival_time=arrives,
+                            actual_departure_time=departs if rnd.random() < 0.4 else None, actual_arrival_time=None))
+    calls = [dict(seq=i, kind=kind, airliner_id=f if kind == "controller" else None, flight_id=f if kind == "airstrip" else None,
+                  airport_id=1, requested_at=T0 + dt.timedelta(minutes=rnd.randrange(300)))
+             for i, (kind, f) in enumerate((rnd.choice(["controller", "airstrip"]), rnd.randint(1, 150)) for _ in range(260))]
+    return dict(
+        flight=flights, assignment_request=calls,
+        employee=[dict(employee_id=e, airport_id=1, title="flight_controller", lastname="x", firstname="y", age=30) for e in range(1, 8)],
+        flight_employee=[dict(employee_id=rnd.randint(1, 7), flight_id=rnd.randint(1, 150)) for _ in range(40)],
+        airstrip=[dict(airstrip_id=s, airport_id=1, current_status="free", latitude=0, longitude=0) for s in range(1, 6)],
+        flight_airstrip=[dict(airstrip_id=rnd.randint(1, 5), flight_id=rnd.randint(1, 150), usage_type=rnd.choice(["landing", "takeoff"]))
+                         for _ in range(30)])
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_busy_airport_equals_single_calls(spark, seed):
+    """All requests go to one airport, and flights arrive within each other's windows across several blocks."""
+    world = busy_world(seed)
+    t = _tables(spark, world)
+    strips = asg.assign_landing_airstrips_sequential(t.assignment_request, t.flight, t.airstrip, t.flight_airstrip, block_minutes=120)
+    assert {r["seq"]: (r["flight_id"], r["airstrip_id"], r["outcome"]) for r in strips.collect()} == one_by_one_strips(world)
+    staff = asg.assign_controllers_sequential(t.assignment_request, t.flight, t.employee, t.flight_employee)
+    assert {r["seq"]: (r["flight_id"], r["employee_id"], r["outcome"]) for r in staff.collect()} == one_by_one_controllers(world)

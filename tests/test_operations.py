@@ -95,3 +95,14 @@ def test_bundles_give_children_their_parents_new_ids(spark, world):
     names = {r.passenger_id: r.lastname for r in new["passenger"].collect()}
     assert names == {41: "a", 42: "b", 43: "c"}
     assert {(r.flight_id, names.get(r.passenger_id)) for r in new["flight_ticket"].collect()} == {(4, "a"), (5, "c"), (5, None)}
+
+
+def test_backlog_at_midnight(spark):
+    at = lambda day, hour: dt.datetime(2020, 8, day, hour)
+    feed = [(1, at(10, 0), READY), (1, at(10, 12), WAITING), (1, at(12, 0), CHECKED), (2, at(10, 11), WAITING), (2, at(11, 1), "faulty"),
+            (2, at(11, 2), WAITING), (2, at(11, 3), READY), (3, at(13, 6), "faulty")]
+    reports = tables(spark, airliner_position=[report(a, t, 50, 10, 100, 0, s) for a, t, s in feed]).airliner_position
+    assert sorted(map(tuple, op.maintenance_backlog(reports).collect())) == [
+        (at(11, 0), 2, 1, 0, 0, 13 * 3600),  # exactly 12 hours are not a long wait
+        (at(12, 0), 0, 0, 1, 0, None), (at(13, 0), 0, 0, 1, 0, None)]
+    assert op.maintenance_backlog(reports.limit(0)).count() == op.maintenance_backlog(reports.limit(1)).count() == 0
