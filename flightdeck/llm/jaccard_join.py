@@ -241,6 +241,22 @@ def components(members: DataFrame, sets: DataFrame) -> DataFrame:
     return roots
 
 
+def probable(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key, a hash, may be among the wanted ones: all that are, and few others.
+
+    Wanted keys set bits in a bitmap that every task gets, so the other rows need no
+    shuffle before an exact join. With over 2**23 keys the bitmap no longer grows; more
+    rows pass then.
+    """
+    bits = 1 << min(27, max(15, (16 * wanted.count()).bit_length()))
+    place = F.pmod(F.col(key), F.lit(bits))
+    marks = wanted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marks"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return rows.withColumn("part", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "part").filter(marked).select(*rows.columns)
+
+
 def similar_texts(docs: DataFrame) -> DataFrame:
     """Group documents whose shingle sets are linked, directly or through others.
 
@@ -258,9 +274,9 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     placed = unique.select("id", "n", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1").select("bucket")
     members = stored(_different(placed.join(shared, "bucket")), "shared-buckets")
-    wanted = members.select("id").distinct().join(unique.select("id", "text_a", "text_b"), "id")
-    texts = docs.select("text", *keys).join(stored(wanted, "sets-in-buckets"), ["text_a", "text_b"]).groupBy("id").agg(F.min("text").alias("text"))
-    sets = stored(texts.select("id", shingles(F.col("text")).alias("shingles")), "shingles")
+    wanted = stored(members.select("id").distinct().join(unique.select("id", "text_a", "text_b"), "id"), "sets-in-buckets")
+    texts = probable(docs.select("text", *keys), wanted, "text_a").groupBy("text_a", "text_b").agg(F.min("text").alias("text"))
+    sets = stored(texts.join(wanted, ["text_a", "text_b"]).select("id", shingles(F.col("text")).alias("shingles")), "shingles")
     roots = stored(components(members, sets), "set-groups")
     grouped = rows.filter("n > 0").select("doc_id", "n", "id").join(roots, rows["id"] == roots["node"], "left").select(
         "doc_id", "n", F.coalesce("root", "id").alias("root"))

@@ -50,3 +50,10 @@ def test_groups_equal_all_pairs(texts, monkeypatch, block):
 def test_no_documents(texts):
     assert jaccard_join.similar_texts(texts([(1, "a")]).limit(0)).count() == 0
     assert [tuple(r) for r in jaccard_join.similar_texts(texts([(1, None)])).collect()] == [(1, 0, 1)]
+
+
+def test_texts_of_no_shared_bucket_are_left_out_before_the_shuffle(spark):
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("key"))
+    left = jaccard_join.probable(rows, rows.filter("id % 100 = 7"), "key")
+    assert left.columns == rows.columns and left.filter("id % 100 = 7").count() == 200 and left.count() < 2500
+    assert jaccard_join.probable(rows, rows.limit(0), "key").count() == 0
