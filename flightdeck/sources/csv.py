@@ -8,8 +8,8 @@ character as the null marker.  Columns are matched by header name.
 
 Quoted text may hold line breaks.  Where a record ends depends on all quotes
 before, yet a large file is still read in many splits: every split counts its
-quotes, the counts are carried on from split to split, and only lines that belong
-together are gathered.
+quotes, the counts are carried on from split to split, and each split then joins
+its own lines to records. Only records that reach over a split's end are shuffled.
 """
 
 from __future__ import annotations
@@ -32,35 +32,58 @@ def _header_names(line: str) -> list[str]:
     return next(_pycsv.reader([line]))
 
 
+def _whole_records(batches):
+    """Join lines to records; the lines begin and end with a whole record."""
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    held = []  # the lines so far of a record that goes on in the next batch
+    for batch in batches:
+        lines = batch.column(0)
+        quotes = np.cumsum(pc.count_substring(lines, '"').to_numpy(zero_copy_only=False)) + bool(held)
+        ends = np.flatnonzero(quotes % 2 == 0) + 1
+        if not len(ends):
+            held.append(lines)
+            continue
+        before = sum(map(len, held))
+        bounds = pa.array(np.concatenate([[0], before + ends]), pa.int32())
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, pa.concat_arrays([*held, lines])), "\n")
+        yield pa.record_batch({"value": joined})
+        held = [lines.slice(ends[-1])] if ends[-1] < len(lines) else []
+    if held:
+        raise RuntimeError("the CSV files were split in another way, or changed, while they were read")
+
+
 def records(lines: DataFrame) -> DataFrame:
     """The CSV records, as the column value, of a file's lines as Spark reads them with the line separator LF.
 
     A line break inside quotes belongs to its record and stays as it was; the one
     that ends a record goes.  A quote that is never closed takes the rest of its file.
     """
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
     rows = lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
-                        F.monotonically_increasing_id().alias("line"), (quotes % 2).alias("odd"))
+                        F.monotonically_increasing_id().alias("line"))
     ended = F.regexp_replace("value", "\r$", "")
-    if rows.filter("odd = 1").isEmpty():
+    if lines.filter(quotes % 2 == 1).isEmpty():
         return lines.select(ended.alias("value"))
-    split = Window.partitionBy("file", "split").orderBy("line")
+    # One row per split: its first and last line that close or open a quoted text, and whether it starts and ends in one.
     before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("seen", F.sum("odd").over(split) - F.col("odd"))
-    # One row per split: the quotes before it, and the line that began the record it starts in.
-    splits = rows.groupBy("file", "split").agg(
-        F.sum("odd").alias("odds"), *(F.max(F.when(F.col("seen") % 2 == parity, F.col("line"))).alias(f"last_{parity}") for parity in (0, 1)))
+    splits = rows.withColumn("odd", F.when(quotes % 2 == 1, F.col("line"))).groupBy("file", "split").agg(
+        F.count("odd").alias("odds"), F.coalesce(F.min("odd"), F.max("line")).alias("closes"), F.max("odd").alias("opens"))
     splits = splits.withColumn("carried", F.coalesce(F.sum("odds").over(before), F.lit(0)))
-    began = F.when(F.col("carried") % 2 == 0, F.col("last_0")).otherwise(F.col("last_1"))
-    splits = splits.withColumn("began", began).withColumn("open_record", F.last("began", ignorenulls=True).over(before))
-    rows = rows.join(splits.select("file", "split", "carried", "open_record"), ["file", "split"])
-    first = (F.col("carried") + F.col("seen")) % 2 == 0
-    rows = rows.withColumn("first", first)
-    alone = rows.filter("first AND odd = 0").select(ended.alias("value"))
-    parts = rows.withColumn("record", F.coalesce(F.last(F.when(F.col("first"), F.col("line")), ignorenulls=True).over(split), "open_record"))
-    whole = parts.filter("NOT (first AND odd = 0)").groupBy("file", "record").agg(
+    splits = splits.select("file", "split", "closes", "opens", (F.col("carried") % 2 == 1).alias("starts_open"),
+                           ((F.col("carried") + F.col("odds")) % 2 == 1).alias("ends_open"))
+    began = F.when(F.col("ends_open") & F.col("opens").isNotNull(), F.col("split"))
+    splits = splits.withColumn("began", F.last(began, ignorenulls=True).over(before))
+    # Only a record that reaches over the end of a split is gathered, under the split it began in; all others are joined where they are read.
+    rows = rows.join(F.broadcast(splits), ["file", "split"], "left").withColumn(
+        "record", F.when(F.col("starts_open") & (F.col("line") <= F.col("closes")), F.col("began"))
+        .when(F.col("ends_open") & (F.col("line") >= F.col("opens")), F.col("split")))
+    inside = rows.filter("record IS NULL").select("value").mapInArrow(_whole_records, "value string")
+    across = rows.filter("record IS NOT NULL").groupBy("file", "record").agg(
         F.sort_array(F.collect_list(F.struct("split", "line", "value"))).alias("lines"))
-    return alone.unionByName(whole.select(F.array_join("lines.value", "\n").alias("value")).select(ended.alias("value")))
+    return inside.unionByName(across.select(F.array_join("lines.value", "\n").alias("value"))).select(ended.alias("value"))
 
 
 def read_text_fields(spark: SparkSession, path: str) -> DataFrame:

@@ -167,3 +167,27 @@ def test_line_breaks_inside_quotes_in_files_of_many_splits(spark):
         finally:
             spark.conf.set("spark.sql.files.maxPartitionBytes", size)
         assert len(got) == len(want) and {r.ticket_number: (r.remark, r.lastname) for r in got} == want
+
+
+def test_records_of_many_lines_are_joined_where_they_are_read(spark):
+    # A made-up list whose remarks span lines, read in batches that end inside of records.
+    folder = _scratch()
+    want = {str(i): 'says "hi",\r\n' + "\n" * (i % 23) + str(i) for i in range(500)}
+    with open(os.path.join(folder, "list.csv"), "w", encoding="utf-8", newline="") as out:
+        out.write("remark,ticket_number\r\n")
+        for number, remark in want.items():
+            out.write('"' + remark.replace('"', '""') + f'",{number}\r\n')
+    sizes = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.files.maxPartitionBytes": "4000"}
+    before = {key: spark.conf.get(key) for key in sizes}
+    try:
+        for key, value in sizes.items():
+            spark.conf.set(key, value)
+        fields = csvsrc.read_text_fields(spark, folder)
+        got = {r.ticket_number: r.remark for r in fields.collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert got == want
+    # Windows number the splits of a file, never its lines: those would have to be shuffled and sorted.
+    windows = [node for node in fields._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window [" in node]
+    assert windows and not [node for node in windows if "line#" in node]
